@@ -55,3 +55,9 @@ def publish_table_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Processed bars as JSON records, missing and infinite values as zero."""
     from ..sources.files import zero_fill_records
     return zero_fill_records(processed_bars(spark, base_dir), ["ticker", "date"])
+
+
+def extract_history_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw bars recovered from stored price history pages."""
+    from ..sources.pages import history_rows
+    return history_rows(read_table(spark, base_dir, "fetched_pages"))
