@@ -84,7 +84,8 @@ def post_topic_rows(corpus: DataFrame, key: list[str], with_text: bool = True) -
     if with_text:
         rows = rows.withColumn("text", F.array_join(
             F.when(F.col("removed") > 0, kept).otherwise(F.col("_toks")), " "))
-    return rows
+    # The token array is per post; it must not travel with every ticker row.
+    return rows.drop("_toks")
 
 
 def fanned_term_weights(corpus: DataFrame, rows: DataFrame, key: list[str],
@@ -145,7 +146,9 @@ def fanned_representatives(corpus: DataFrame, rows: DataFrame, weights: DataFram
     scored = in_topic.join(hits, [*key, "topic"], "left").fillna(0.0, ["score"])
     w = Window.partitionBy("topic").orderBy(F.col("score").desc(), *[F.col(k) for k in key])
     best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return (best.join(rows.select(*key, "ticker", "topic", "text"), [*key, "ticker", "topic"])
+    # At most n rows per topic, and topics are capped: safe to broadcast.
+    return (rows.select(*key, "ticker", "topic", "text")
+            .join(F.broadcast(best), [*key, "ticker", "topic"])
             .select("topic", "rank", *key, "ticker", "text", "score"))
 
 
