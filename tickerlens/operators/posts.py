@@ -39,9 +39,21 @@ def min_words(posts: DataFrame, n: int = MIN_WORDS, col: str = "content") -> Dat
     return posts.where(word_count(F.col(col)) >= n)
 
 
+def one_row_per_key(micro: DataFrame) -> DataFrame:
+    """One microblog row per (post_id, ticker): the earliest day, then the smallest text.
+
+    Collected posts are unique by (ticker, day, text, time); a post id reused
+    on another day would otherwise give the corpus two rows for one key.
+    """
+    best = F.min(F.struct("date", "content")).alias("_b")
+    return (micro.groupBy("source", "post_id", "tickers").agg(best)
+            .select("source", "post_id", "tickers", "_b.date", "_b.content"))
+
+
 def post_corpus(matched: DataFrame, collected: DataFrame) -> DataFrame:
     """Both sources, cleaned, one row per post with its tickers array."""
-    return min_words(forum_posts(matched).unionByName(microblog_posts(collected)))
+    micro = one_row_per_key(min_words(microblog_posts(collected)))
+    return min_words(forum_posts(matched)).unionByName(micro)
 
 
 def explode_posts(corpus: DataFrame) -> DataFrame:

@@ -51,4 +51,5 @@ def scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean posts with lexicon scores; each post is scored before it fans out."""
     scored = sentiment.score_posts(post_corpus(spark, base_dir),
                                    read_table(spark, base_dir, "lexicon"))
-    return posts.explode_posts(scored).select(*posts.CORPUS_COLUMNS, *sentiment.SCORE_COLUMNS)
+    return posts.explode_posts(scored).select("source", "post_id", "ticker", "date",
+                                              *sentiment.SCORE_COLUMNS)
