@@ -159,6 +159,12 @@ def add_indicators(bars: DataFrame, key: str = "ticker", order: str = "date",
 
 
 def prepare_prices(raw: DataFrame) -> DataFrame:
-    """Clean, typed, merged daily bars with indicators, one row per (ticker, date)."""
-    merged = latest_bars(valid_bars(raw)).drop("scraped_at")
+    """Clean, typed, merged daily bars with indicators, one row per (ticker, date).
+
+    Valid rows are hash-partitioned by ticker once; the merge on
+    (ticker, date) and the per-ticker windows both reuse that partitioning,
+    so the plan has a single exchange.  A ticker's rows are bounded by its
+    trading days times its scrapes.
+    """
+    merged = latest_bars(valid_bars(raw).repartition("ticker")).drop("scraped_at")
     return add_indicators(merged).select(*PROCESSED_COLUMNS)
