@@ -110,10 +110,10 @@ def topic_text(content: Column, ticker: Column,
     Order and repeats are kept, so this is a filter, not a set difference.
     """
     stop = stopwords if stopwords is not None else ENGLISH_STOPWORDS + MARKET_STOPWORDS
-    stop_arr = F.array(*[F.lit(w) for w in sorted(set(stop))])
     own = F.lower(ticker)
+    # A literal IN list becomes a hash-set lookup per token.
     kept = F.filter(tokens(F.lower(content)),
-                    lambda t: ~F.array_contains(stop_arr, t) & (t != F.coalesce(own, F.lit(""))))
+                    lambda t: ~t.isin(sorted(set(stop))) & (t != F.coalesce(own, F.lit(""))))
     return F.array_join(kept, " ")
 
 

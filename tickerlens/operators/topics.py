@@ -60,8 +60,8 @@ def stopword_tokens(content: Column, stopwords: list[str] | None = None) -> Colu
     """Lower-case tokens of a text without the general stopwords, order and repeats kept."""
     from ..functions.text import ENGLISH_STOPWORDS, MARKET_STOPWORDS, tokens
     stop = stopwords if stopwords is not None else ENGLISH_STOPWORDS + MARKET_STOPWORDS
-    stop_arr = F.array(*[F.lit(w) for w in sorted(set(stop))])
-    return F.filter(tokens(F.lower(content)), lambda t: ~F.array_contains(stop_arr, t))
+    # A literal IN list becomes a hash-set lookup per token.
+    return F.filter(tokens(F.lower(content)), lambda t: ~t.isin(sorted(set(stop))))
 
 
 def post_topic_rows(corpus: DataFrame, key: list[str], with_text: bool = True) -> DataFrame:

@@ -57,13 +57,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a DataFrame as a Parquet table in the shared checkpoint folder.
 
-    Reliable checkpoints survive executor loss, unlike cached blocks.
+    The result reads the stored table, so later branches and retries start
+    from shared storage, not from the sources, and an executor lost later
+    costs no recomputation.  Unlike an RDD checkpoint of an unpersisted
+    plan, the data is computed once.  Each call writes a new folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
