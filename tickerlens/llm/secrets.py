@@ -102,3 +102,26 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in NAMED),
         F.sha2(_listed(of(*NAMED)), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"),
         standing("live").alias("n_live"), standing("copied").alias("n_copied"))
+
+
+def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+    """The same rows with each secret in ``text`` replaced by its kind in brackets.
+
+    Takes and returns all columns of ``docs``.  Secrets that overlap become one
+    placeholder.  Documents without secrets keep their text as it is.
+    """
+    found = secret_spans(docs, owner, repository).where(F.size("secrets") > 0).dropDuplicates(["doc_id"])
+    found = found.select(F.col("doc_id").alias("_id"), F.col("secrets").alias("_secrets"))
+
+    def mask(done: Column, secret: Column) -> Column:
+        fresh = secret["start"] >= done["at"]
+        gap = F.substring("text", done["at"] + 1, secret["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], secret["end"]).cast("long").alias("at"),
+                        F.when(fresh, F.concat(done["out"], gap, F.lit("["), secret["name"], F.lit("]"))).otherwise(done["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    masked = F.aggregate("_secrets", start, mask, lambda done: F.concat(
+        done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
+    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)
+    return docs.join(found, F.col("doc_id") == F.col("_id"), "left").select(
+        *(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
