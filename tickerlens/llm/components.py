@@ -37,11 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The number of rounds grows with the logarithm of the longest path.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null and a <> b").distinct()
-    state = None
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)), "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state or not now[0]:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+            edges.select(F.col("b").alias("node"), F.lit(0).alias("up")).distinct())
+        ends = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("*").alias("n"))
+        # done when every node either points at one other or is pointed at
+        if ends.where("ups > 0 and n > 1").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = now

@@ -118,14 +118,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     met = cut_lineage(_candidates(members), "candidates")
     texts = cut_lineage(docs.join(met.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     links = None
-    for _ in range(ROUNDS):
+    for left_rounds in reversed(range(ROUNDS)):
         alike = F.least("n_shingles", "hub_size") * 100 >= LEAST_PERCENT * F.greatest("n_shingles", "hub_size")
         pairs = met.where((F.col("doc_id") != F.col("hub")) & alike).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = (pairs.join(texts.withColumnRenamed("doc_id", "b"), "b")
                  .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("hub_text")), "a")
                  .select("a", "b", "text", "hub_text").mapInArrow(_compare, "a long, b long"))
-        links = cut_lineage(found if links is None else links.unionByName(found), "links")
-        groups = cut_lineage(connected_components(links), "groups")
+        found = cut_lineage(found, "links")
+        groups = connected_components(found if links is None else links.unionByName(found))
+        if not left_rounds:
+            break
+        # the groups so far stand for all links found
+        links = groups.toDF("b", "a")
         own, hub = groups.toDF("doc_id", "own"), groups.toDF("hub", "of_hub")
         left = (met.where("doc_id <> hub").join(own, "doc_id", "left").join(hub, "hub", "left")
                 .where(~F.coalesce("own", "doc_id").eqNullSafe(F.coalesce("of_hub", "hub"))).select("band", "doc_id", "n_shingles"))
