@@ -9,8 +9,8 @@ Documents with equal sets are compared once.  Within a bucket every document is
 compared with the one that meets most others, on the full sets.  Documents still
 apart from it are then compared with the one that meets most among themselves.
 That settles nearly all documents.  Where a bucket still holds several groups,
-the signatures of every two members of different groups are compared, block by
-block, and pairs that may be similar enough are checked on the full sets.
+the full sets of every two members of different groups are compared, block by
+block, and only links leave the task.
 """
 
 from __future__ import annotations
@@ -34,10 +34,8 @@ PERMUTATIONS = BANDS * ROWS // 2
 LEAST_PERCENT = 75
 #: How often the documents of a bucket are compared with a hub before the rest is compared in pairs.
 ROUNDS = 2
-#: Documents of a bucket whose signatures are compared together.
-BLOCK = 256
-#: Pairs of similarity 0.75 agree in fewer of the 240 values with a probability below 0.0001.
-LEAST_AGREEING = round(2 * PERMUTATIONS * 0.64)
+#: About how many shingles of a bucket are compared together.
+BLOCK_SHINGLES = 1 << 16
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -61,22 +59,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled, start = np.unique(row, return_index=True)
             n = np.bincount(row, minlength=hi - lo)
             names, bands = np.zeros((2, hi - lo), np.uint64), np.zeros((len(filled), BANDS), np.uint64)
-            marks = np.zeros((len(filled), 2 * PERMUTATIONS), np.uint8)
             if len(filled):
                 names[0, filled] = np.add.reduceat(mix(value), start)
                 names[1, filled] = np.add.reduceat(mix(value ^ odd[0]), start)
                 for k, a in enumerate(odd):
                     order = value * a
                     for at, least in ((k, np.minimum), (k + PERMUTATIONS, np.maximum)):
-                        extreme = least.reduceat(order, start)
-                        bands[:, at // ROWS] = mix(bands[:, at // ROWS] + extreme + np.uint64(at))
-                        marks[:, at] = extreme.astype(np.uint8)
-            ends = np.concatenate([[0], np.cumsum(n > 0)])
-            marks = pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer((ends * 2 * PERMUTATIONS).astype(np.int32)), pa.py_buffer(marks)])
+                        bands[:, at // ROWS] = mix(bands[:, at // ROWS] + least.reduceat(order, start) + np.uint64(at))
+            ends = np.concatenate([[0], np.cumsum(n > 0)]) * BANDS
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(lo, hi - lo), pa.array(n, pa.int64()), *(pa.array(x.view(np.int64)) for x in names),
-                 pa.ListArray.from_arrays(pa.array(ends * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel())), marks],
-                names=["doc_id", "n_shingles", "h1", "h2", "bands", "marks"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.view(np.int64).ravel()))],
+                names=["doc_id", "n_shingles", "h1", "h2", "bands"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,54 +101,73 @@ def _candidates(members: DataFrame) -> DataFrame:
     return members.join(hubs, "band").select("band", "doc_id", "n_shingles", (-F.col("hub.id")).alias("hub"), F.col("hub.n_shingles").alias("hub_size"))
 
 
-def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs across two blocks that are in different groups and may be similar enough."""
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted shingle hashes of each text."""
+    for batch in batches:
+        for lo, hi, data, offsets in text_slices(batch.column("text")):
+            row, value = _shingles(split_words(data, offsets, NOT_BLANK, lower=True))
+            ends = np.searchsorted(row, np.arange(hi - lo + 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))],
+                names=["doc_id", "shingles"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of two blocks that are in different groups."""
     for batch in batches:
         for row in range(batch.num_rows):
             sides = []
             for name in ("block", "other"):
-                members = batch.column(name).slice(row, 1).flatten()
-                doc, size, group, marks = members.flatten()
-                sides.append((np.asarray(doc), np.asarray(size), np.asarray(group),
-                              np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(len(doc), -1)))
-            (doc, size, group, marks), (other, other_size, other_group, other_marks) = sides
-            a, b = [], []
-            for i in range(len(doc)):
+                doc, group, sets = batch.column(name).slice(row, 1).flatten().flatten()
+                sides.append((np.asarray(doc), np.asarray(group), np.asarray(sets.value_lengths()).astype(np.int64), np.asarray(sets.flatten()).view(np.uint64)))
+            (doc, group, size, values), (other, other_group, other_size, other_values) = sides
+            own_of, ends, a, b = np.repeat(np.arange(len(other)), other_size), np.cumsum(size), [], []
+            for i, end in enumerate(ends):
                 fits = (other_group != group[i]) & (100 * np.minimum(other_size, size[i]) >= LEAST_PERCENT * np.maximum(other_size, size[i]))
-                at = np.flatnonzero(fits)
-                at = at[np.count_nonzero(other_marks[at] == marks[i], axis=1) >= LEAST_AGREEING]
-                a.append(np.minimum(other[at], doc[i]))
-                b.append(np.maximum(other[at], doc[i]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+                if fits.any():
+                    own, met = values[end - size[i]:end], fits[own_of]
+                    looked = other_values[met]
+                    same = own[np.minimum(np.searchsorted(own, looked), len(own) - 1)] == looked
+                    shared = np.bincount(own_of[met][same], minlength=len(other))
+                    linked = other[fits & (100 * shared >= LEAST_PERCENT * (other_size + size[i] - shared))]
+                    a.append(np.full(len(linked), doc[i]))
+                    b.append(linked)
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
-def _apart(members: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of bucket members in different groups whose signatures agree often enough.
+def _links_across(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between bucket members that are in different groups so far.
 
     Members of a bucket's largest group are compared only with members outside
     it.  A large bucket is spread over blocks, and each two blocks meet in a row
     of their own, so no task holds a whole bucket.
     """
     placed = members.join(groups.toDF("doc_id", "of"), "doc_id", "left").withColumn("of", F.coalesce("of", "doc_id"))
-    shares = placed.groupBy("band", "of").agg(F.count("*").alias("n"))
-    mixed = shares.groupBy("band").agg(F.max(F.struct("n", "of")).alias("most"), F.sum("n").alias("size"), F.count("*").alias("parts")).where("parts > 1")
-    placed = (placed.join(mixed, "band").join(signed.select("doc_id", "marks").dropDuplicates(["doc_id"]), "doc_id")
-              .withColumn("largest", F.col("of") == F.col("most.of"))
-              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK))))
-    blocks = cut_lineage(placed.groupBy("band", "largest", "part").agg(
-        F.collect_list(F.struct("doc_id", "n_shingles", "of", "marks")).alias("block")), "blocks")
+    shares = placed.groupBy("band", "of").agg(F.sum("n_shingles").alias("n"))
+    mixed = (shares.groupBy("band").agg(F.max(F.struct("n", "of")).alias("most"), F.sum("n").alias("total"), F.count("*").alias("parts"))
+             .where("parts > 1").select("band", "most", (F.col("total") - F.col("most.n")).alias("rest")))
+    placed = cut_lineage(placed.join(mixed, "band").withColumn("largest", F.col("of") == F.col("most.of")), "mixed-buckets")
+    blocks = F.ceil(F.when(F.col("largest"), F.col("most.n")).otherwise(F.col("rest")) / BLOCK_SHINGLES)
+    sets = texts.join(placed.select("doc_id").distinct(), "doc_id").select("doc_id", "text").mapInArrow(_sets, "doc_id long, shingles array<long>")
+    blocks = cut_lineage(placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), blocks)).join(sets, "doc_id").groupBy("band", "largest", "part")
+                         .agg(F.collect_list(F.struct("doc_id", "of", "shingles")).alias("block")), "blocks")
     others = blocks.select("band", F.col("largest").alias("main"), F.col("part").alias("at"), F.col("block").alias("other"))
     met = blocks.where("not largest").join(others, "band").where("main or part <= at")
-    return met.select("block", "other").mapInArrow(_agree, "a long, b long").distinct()
+    return met.select("block", "other").mapInArrow(_compare_blocks, "a long, b long").distinct()
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that are similar enough on their full sets."""
+    return (pairs.join(texts.withColumnRenamed("doc_id", "b"), "b")
+            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("hub_text")), "a")
+            .select("a", "b", "text", "hub_text").mapInArrow(_compare, "a long, b long"))
 
 
-def _merge(groups: DataFrame | None, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Groups after adding the pairs that are similar enough; a group stands for all links within it."""
-    found = (pairs.join(texts.withColumnRenamed("doc_id", "b"), "b")
-             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("hub_text")), "a")
-             .select("a", "b", "text", "hub_text").mapInArrow(_compare, "a long, b long"))
-    found = cut_lineage(found, "links")
-    return connected_components(found if groups is None else found.unionByName(groups.toDF("b", "a")))
+def _merge(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Groups after adding links; a group stands for all links within it."""
+    links = cut_lineage(links, "links")
+    return connected_components(links if groups is None else links.unionByName(groups.toDF("b", "a")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -169,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     dropped.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = cut_lineage(docs.mapInArrow(_sign, "doc_id long, n_shingles long, h1 long, h2 long, bands array<long>, marks binary"), "signatures")
+    signed = cut_lineage(docs.mapInArrow(_sign, "doc_id long, n_shingles long, h1 long, h2 long, bands array<long>"), "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     copies = cut_lineage(filled.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")), "equal-sets")
     members = (filled.join(copies.select(F.col("first").alias("doc_id"), "h1", "h2"), ["doc_id", "h1", "h2"])
@@ -181,13 +194,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = None
     for left_rounds in reversed(range(ROUNDS)):
         pairs = met.where((F.col("doc_id") != F.col("hub")) & alike).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-        groups = _merge(groups, pairs, texts)
+        groups = _merge(groups, _linked(pairs, texts))
         if left_rounds:
             own, hub = groups.toDF("doc_id", "own"), groups.toDF("hub", "of_hub")
             left = (met.where("doc_id <> hub").join(own, "doc_id", "left").join(hub, "hub", "left")
                     .where(~F.coalesce("own", "doc_id").eqNullSafe(F.coalesce("of_hub", "hub"))).select("band", "doc_id", "n_shingles"))
             met = cut_lineage(_candidates(left), "candidates")
-    groups = _merge(groups, _apart(members, groups, signed), texts)
+    groups = _merge(groups, _links_across(members, groups, texts))
     groups = groups.toDF("first", "component")
     known = copies.join(groups, "first", "left").select("h1", "h2", F.coalesce("component", "first").alias("component"))
     out = signed.select("doc_id", "n_shingles", "h1", "h2").join(known, ["h1", "h2"], "left")
