@@ -37,7 +37,7 @@ def history_rows(pages: DataFrame) -> DataFrame:
     """Raw daily bars from history pages, one row per table row in page order.
 
     The header row and rows without <td> cells are skipped; missing cells
-    are NULL (a dividend row has a date and one text cell).
+    are NULL (a dividend row has a date and one text cell), empty ones empty text.
     """
     hist = pages.where(F.col("kind") == "history")
     table = F.regexp_extract(F.col("html"), PRICE_TABLE, 1)
@@ -52,7 +52,7 @@ def history_rows(pages: DataFrame) -> DataFrame:
     with_cells = staged.withColumn("_cells", cells)
     return with_cells.select(
         "page_id", (F.col("_p") + 1).cast("int").alias("row_pos"),
-        *[_text(F.try_element_at("_cells", F.lit(i + 1))).alias(c)
+        *[F.trim(F.regexp_replace(F.try_element_at("_cells", F.lit(i + 1)), TAG, "")).alias(c)
           for i, c in enumerate(BAR_CELLS)],
         "ticker", "company_name", "scraped_at")
 
