@@ -1,17 +1,19 @@
 """Score documents for toxicity with two class-conditional language models.
 
 One model describes toxic documents, one ordinary documents.  Both are
-Kneser-Ney models: an expression counts by the number of documents it occurs
-in, not by repeats, each class count is discounted, and what the discount
-takes goes to the counts of the whole corpus, which both models share.  The
-discount is a number of standard deviations, so a rare expression that chance
-could explain has the same probability under both models and adds nothing.
-Words count by their stem, so that a new compound of a known insult is known
-too; where a stem says nothing, its pair with the next stem may.
+interpolated Kneser-Ney models of a word after the one before it.  A pair of
+words counts by the number of documents it occurs in, not by repeats, and each
+count is discounted.  What the discount takes goes to the continuation
+probability of the word, made from the number of distinct words it follows.
+That in turn is drawn towards the continuation counts of both classes together.
+The discount is as large as chance could explain, so a rare expression has the
+same probability under both models and adds nothing.
 
 A document's score compares its log-likelihoods under the models, divided by
-its length.  Expressions are hashed into a fixed number of slots, so the
-models have the same bounded size for any corpus.
+its length.  Counts are kept in tables under full 64-bit hashes, so they grow
+with the labelled text and no two expressions share a count.  Only expressions
+that tell the classes apart are sent to the tasks that score; each stands in
+more documents of a class than chance explains, at least two.
 """
 
 from __future__ import annotations
@@ -24,47 +26,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.words import ALPHANUMERIC, Words, mix, split_words, stems, text_slices
+from tickerlens.llm.words import ALPHANUMERIC, KeySet, Words, mix, split_words, text_slices
 from tickerlens.session import cut_lineage
 
-#: Slots for each of the two orders (stems, pairs of stems), as a power of two.
-SLOT_BITS = 20
-ORDERS = 2
-STEM_BYTES = 5
+CLASSES = ("toxic", "ordinary")
 #: Labelled rows that the models are fitted on, at most; chosen by a hash of the id.
 TRAINING_ROWS = 50_000
 #: Standard deviations by which class counts are discounted.
 DISCOUNT = 2.0
-#: Smallest log-likelihood ratio that counts, for a stem and for a pair.
+#: Smallest log-likelihood ratio that counts, for a word and for a pair.
 LEAST_RATIO = (1.0, 2.0)
 THRESHOLD = 0.7
 
 
-def _slots(words: Words) -> np.ndarray:
-    """Slots of each word's stem and of its pair with the next word's stem, by row."""
-    stem = mix(stems(words, STEM_BYTES))
-    pair = np.zeros_like(stem)
-    pair[:-1] = mix(stem[:-1] * np.uint64(3) + stem[1:])
-    pair[words.bounds[1:][words.counts > 0] - 1] = 0  # the last word of a text has no next one
-    return np.stack([(h >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (k << SLOT_BITS) for k, h in enumerate((stem, pair))])
+def _previous(words: Words) -> np.ndarray:
+    """Hash of the word before each word; 0 at the start of a text."""
+    before = np.zeros_like(words.hashes)
+    before[1:] = words.hashes[:-1]
+    before[words.bounds[:-1][words.counts > 0]] = 0
+    return before
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents each slot occurs: all, toxic and ordinary ones."""
-    counts = np.zeros((3, ORDERS << SLOT_BITS), np.int32)
+    """In how many toxic and ordinary documents each pair of words occurs."""
     for batch in batches:
-        toxic = batch.column("toxic").fill_null(-1).to_numpy(zero_copy_only=False)
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for lo, hi, data, offsets in text_slices(batch.column("text")):
             words = split_words(data, offsets, ALPHANUMERIC, lower=True)
-            each = np.unique(_slots(words) + (words.text_of_word() << (SLOT_BITS + 2)))
-            slot, label = each & ((1 << SLOT_BITS + 2) - 1), toxic[lo:hi][each >> (SLOT_BITS + 2)]
-            for k, of in enumerate((slot, slot[label == 1], slot[label == 0])):
-                np.add.at(counts[k], of, 1)
-    used = np.flatnonzero(counts[0])
-    for at in range(0, len(used), 1 << 17):
-        part = used[at:at + (1 << 17)]
-        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in (part, *counts[:, part])],
-                                         names=["slot", "n", "n_toxic", "n_ordinary"])
+            rows = np.rec.fromarrays([_previous(words), words.hashes, words.text_of_word()], names="previous,word,text")
+            order = np.lexsort((rows.text, rows.word, rows.previous))
+            rows = rows[order]
+            new = np.ones(len(rows), bool)
+            new[1:] = rows[1:] != rows[:-1]
+            rows = rows[new]
+            label = toxic[lo:hi][rows.text]
+            first = np.ones(len(rows), bool)
+            first[1:] = (rows.previous[1:] != rows.previous[:-1]) | (rows.word[1:] != rows.word[:-1])
+            at = np.flatnonzero(first)
+            if len(at):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows.previous[at].view(np.int64)), pa.array(rows.word[at].view(np.int64)),
+                     *(pa.array(np.add.reduceat((label == k).astype(np.int64), at)) for k in (1, 0))],
+                    names=["previous", "word", *CLASSES])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -79,40 +82,102 @@ def training_labels(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
 
 
-def expression_weights(docs: DataFrame, training: DataFrame, discount: float = DISCOUNT) -> DataFrame:
-    """Log-likelihood ratio of each slot that tells the classes apart: slot and weight.
+def _moved(counted: str, share: Column, discount: float) -> tuple[Column, Column]:
+    """The count to expect of a class that has ``share`` of all counts, and how far its own count surely differs."""
+    expected = (F.col("toxic") + F.col("ordinary")) * share
+    over = F.col(counted) - expected
+    return expected, F.signum(over) * F.greatest(F.abs(over) - discount * F.sqrt(expected + 0.25), F.lit(0.0))
 
-    Shared counts come from all documents, class counts from those in ``training``.
-    """
-    marked = docs.select("doc_id", "text").join(F.broadcast(training), "doc_id", "left").select("text", "toxic")
-    counts = marked.mapInArrow(_count, "slot int, n int, n_toxic int, n_ordinary int").groupBy("slot").agg(
-        *(F.sum(c).cast("double").alias(c) for c in ("n", "n_toxic", "n_ordinary")))
-    sizes = training.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
-    total = max(docs.count(), 1)
 
-    def excess(counted: str, size: int) -> Column:
-        """Log-ratio of a class model to the shared counts, after the discount."""
-        expected = F.col("n") * (size / total)
-        over = F.col(counted) - expected
-        kept = F.signum(over) * F.greatest(F.abs(over) - discount * F.sqrt(expected + 0.25), F.lit(0.0))
-        return F.log((expected + kept + 1) / (expected + 1))
+def _lowest_order(counts: DataFrame, discount: float) -> DataFrame:
+    """Adds p_toxic and p_ordinary, the class shares after the discount."""
+    size = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CLASSES)).first()
+    total = max(sum(size), 1)
+    # a class without any count is like both together
+    held = {c: sum(_moved(c, F.lit(size[c] / total), discount)) if size[c] else F.col("toxic") + F.col("ordinary") for c in CLASSES}
+    sums = counts.agg(*(F.sum(x).alias(c) for c, x in held.items())).first()
+    return counts.select("*", *((x / (sums[c] or 1)).alias(f"p_{c}") for c, x in held.items()))
 
-    weight = excess("n_toxic", sizes["toxic"]) - excess("n_ordinary", sizes["all"] - sizes["toxic"])
-    least = F.when(F.col("slot") < 1 << SLOT_BITS, LEAST_RATIO[0]).otherwise(LEAST_RATIO[1])
-    return counts.select("slot", weight.cast("float").alias("weight")).where(F.abs("weight") >= least)
 
+def telling_expressions(docs: DataFrame, training: DataFrame, discount: float = DISCOUNT) -> DataFrame:
+    """Log-likelihood ratios that tell the classes apart: kind, previous, word and ratio.
 
-def _evidence(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    A row of kind ``pair`` is for ``word`` after ``previous``, one of kind
+    ``word`` for a word after any other, and one of kind ``backoff`` is added
+    to the latter after ``previous``.
+    """
+    marked = docs.select("doc_id", "text").join(F.broadcast(training), "doc_id").select("text", "toxic")
+    pairs = cut_lineage(marked.mapInArrow(_count, "previous long, word long, toxic long, ordinary long")
+                        .groupBy("previous", "word").agg(*(F.sum(c).alias(c) for c in CLASSES)), "toxicity-pairs")
+    continued = cut_lineage(pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)), "toxicity-words")
+    words = _lowest_order(continued, discount)
+
+    # the discount takes all of a pair that no class has twice, or that tells too little
+    contexts = pairs.groupBy("previous").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES))
+    share = {c: F.col(f"all_{c}") / (F.col("all_toxic") + F.col("all_ordinary")) for c in CLASSES}
+    moved = {c: _moved(c, share[c], discount) for c in CLASSES}
+    toxic, ordinary = (F.log((expected + over + 1) / (expected + 1)) for expected, over in moved.values())
+    kept = (pairs.where(F.greatest(*CLASSES) > 1).join(contexts, "previous").where(F.abs(toxic - ordinary) >= LEAST_RATIO[1])
+            .select("previous", "word", *(F.col(f"all_{c}") for c in CLASSES), *(F.greatest(moved[c][1], F.lit(0.0)).alias(f"kept_{c}") for c in CLASSES))
+            .where("kept_toxic > 0 or kept_ordinary > 0"))
+    kept = cut_lineage(kept, "toxicity-kept")
+    left = kept.groupBy("previous").agg(*((1 - F.sum(f"kept_{c}") / F.greatest(F.first(f"all_{c}"), F.lit(1))).alias(f"left_{c}") for c in CLASSES))
+    after = {c: F.col(f"kept_{c}") / F.greatest(f"all_{c}", F.lit(1)) + F.col(f"left_{c}") * F.col(f"p_{c}") for c in CLASSES}
+
+    def ratio(toxic: Column, ordinary: Column) -> Column:
+        return F.log(toxic / ordinary).alias("ratio")
+
+    none = F.lit(0).cast("long")
+    found = [
+        kept.join(left, "previous").join(words.select("word", "p_toxic", "p_ordinary"), "word")
+        .select(F.lit("pair").alias("kind"), "previous", "word", ratio(after["toxic"], after["ordinary"])),
+        left.select(F.lit("backoff").alias("kind"), "previous", none.alias("word"), ratio(F.col("left_toxic"), F.col("left_ordinary"))),
+        words.select(F.lit("word").alias("kind"), none.alias("previous"), "word", ratio(F.col("p_toxic"), F.col("p_ordinary")))
+        .where(F.abs("ratio") >= LEAST_RATIO[0]),
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(previous * np.uint64(3) + word)
+
+
+class Ratios:
+    """Log-likelihood ratios by 64-bit key; 0 for other keys."""
+
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        self.keys = KeySet(keys)
+        self.ratios = np.zeros(len(self.keys.keys))
+        self.ratios[np.searchsorted(self.keys.keys, keys)] = ratios
+
+    def of(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each value, and whether it is a key."""
+        out, known = np.zeros(len(values)), np.zeros(len(values), bool)
+        at, which = self.keys.find(values)
+        out[at], known[at] = self.ratios[which], True
+        return out, known
+
+
+def _by_kind(found: pa.Table) -> dict[str, Ratios]:
+    kind = found["kind"].to_numpy()
+    previous, word = (found[c].to_numpy().view(np.uint64) for c in ("previous", "word"))
+    keys = {"pair": _pair_keys(previous, word), "backoff": previous, "word": word}
+    return {k: Ratios(x[kind == k], found["ratio"].to_numpy()[kind == k]) for k, x in keys.items()}
+
+
+def _evidence(docs: DataFrame, telling: dict[str, Ratios]) -> DataFrame:
     """doc_id, n_words and evidence: the mean log-likelihood ratio of a document's words."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(telling)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = shared.value
         for batch in batches:
             total, count = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
             for lo, hi, data, offsets in text_slices(batch.column("text")):
                 words = split_words(data, offsets, ALPHANUMERIC, lower=True)
-                stem, pair = shared.value[_slots(words)]
-                ratio = np.where(stem != 0, stem, pair)
+                before = _previous(words)
+                pair, known = of["pair"].of(_pair_keys(before, words.hashes))
+                ratio = np.where(known, pair, of["backoff"].of(before)[0] + of["word"].of(words.hashes)[0])
                 count[lo:hi] = words.counts
                 total[lo:hi] = np.bincount(words.text_of_word(), ratio, hi - lo)
             yield pa.RecordBatch.from_arrays(
@@ -150,10 +215,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     labels all documents score alike.
     """
     training = cut_lineage(training_labels(labels, training_rows), "toxicity-training")
-    found = expression_weights(docs, training).toArrow()
-    weights = np.zeros(ORDERS << SLOT_BITS, np.float32)
-    weights[found["slot"].to_numpy()] = found["weight"].to_numpy()
-    scored = cut_lineage(_evidence(docs, weights), "toxicity-evidence")
+    telling = _by_kind(telling_expressions(docs, training).toArrow())
+    scored = cut_lineage(_evidence(docs, telling), "toxicity-evidence")
     fit = scored.join(F.broadcast(training), "doc_id").select("evidence", "toxic").limit(2 * training_rows).toArrow()
     base, slope = _logistic(np.sqrt(np.maximum(fit["evidence"].to_numpy(), 0)), fit["toxic"].to_numpy())
     score = 1 / (1 + F.exp(-(F.lit(base) + slope * F.sqrt(F.greatest("evidence", F.lit(0.0))))))
