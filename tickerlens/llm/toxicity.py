@@ -7,7 +7,9 @@ count is discounted.  What the discount takes goes to the continuation
 probability of the word, made from the number of distinct words it follows.
 That in turn is drawn towards the continuation counts of both classes together.
 The discount is as large as chance could explain, so a rare expression has the
-same probability under both models and adds nothing.
+same probability under both models and adds nothing.  A word that no labelled
+document has is judged by its first characters: by the number of distinct
+words in each class that begin so.
 
 A document's score compares its log-likelihoods under the models, divided by
 its length.  Counts are kept in tables under full 64-bit hashes, so they grow
@@ -20,21 +22,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.words import ALPHANUMERIC, KeySet, Words, mix, split_words, text_slices
+from tickerlens.llm.words import ALPHANUMERIC, KeySet, Words, mix, split_words, stems, text_slices
 from tickerlens.session import cut_lineage
 
 CLASSES = ("toxic", "ordinary")
+#: Characters by which words that no labelled document has are judged.
+STEM_CHARACTERS = 5
 #: Labelled rows that the models are fitted on, at most; chosen by a hash of the id.
 TRAINING_ROWS = 50_000
 #: Standard deviations by which class counts are discounted.
 DISCOUNT = 2.0
-#: Smallest log-likelihood ratio that counts, for a word and for a pair.
+#: Smallest log-likelihood ratio that counts, for a word or stem and for a pair.
 LEAST_RATIO = (1.0, 2.0)
 THRESHOLD = 0.7
 
@@ -53,21 +58,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for lo, hi, data, offsets in text_slices(batch.column("text")):
             words = split_words(data, offsets, ALPHANUMERIC, lower=True)
+            stem = stems(words, STEM_CHARACTERS)
             rows = np.rec.fromarrays([_previous(words), words.hashes, words.text_of_word()], names="previous,word,text")
             order = np.lexsort((rows.text, rows.word, rows.previous))
-            rows = rows[order]
+            rows, stem = rows[order], stem[order]
             new = np.ones(len(rows), bool)
             new[1:] = rows[1:] != rows[:-1]
-            rows = rows[new]
+            rows, stem = rows[new], stem[new]
             label = toxic[lo:hi][rows.text]
             first = np.ones(len(rows), bool)
             first[1:] = (rows.previous[1:] != rows.previous[:-1]) | (rows.word[1:] != rows.word[:-1])
             at = np.flatnonzero(first)
             if len(at):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows.previous[at].view(np.int64)), pa.array(rows.word[at].view(np.int64)),
+                    [pa.array(rows.previous[at].view(np.int64)), pa.array(rows.word[at].view(np.int64)), pa.array(stem[at].view(np.int64)),
                      *(pa.array(np.add.reduceat((label == k).astype(np.int64), at)) for k in (1, 0))],
-                    names=["previous", "word", *CLASSES])
+                    names=["previous", "word", "stem", *CLASSES])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -99,18 +105,26 @@ def _lowest_order(counts: DataFrame, discount: float) -> DataFrame:
     return counts.select("*", *((x / (sums[c] or 1)).alias(f"p_{c}") for c, x in held.items()))
 
 
+def _telling(ratio: Column) -> Column:
+    """The ratio of a word or stem, or 0 where it is too small to count."""
+    return F.when(F.abs(ratio) >= LEAST_RATIO[0], ratio).otherwise(0.0)
+
+
 def telling_expressions(docs: DataFrame, training: DataFrame, discount: float = DISCOUNT) -> DataFrame:
     """Log-likelihood ratios that tell the classes apart: kind, previous, word and ratio.
 
     A row of kind ``pair`` is for ``word`` after ``previous``, one of kind
     ``word`` for a word after any other, and one of kind ``backoff`` is added
-    to the latter after ``previous``.
+    to the latter after ``previous``.  One of kind ``stem`` is for words that
+    begin so and have no row; a known word that tells nothing has a row with
+    ratio 0 where its stem tells something.
     """
     marked = docs.select("doc_id", "text").join(F.broadcast(training), "doc_id").select("text", "toxic")
-    pairs = cut_lineage(marked.mapInArrow(_count, "previous long, word long, toxic long, ordinary long")
-                        .groupBy("previous", "word").agg(*(F.sum(c).alias(c) for c in CLASSES)), "toxicity-pairs")
-    continued = cut_lineage(pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)), "toxicity-words")
+    pairs = cut_lineage(marked.mapInArrow(_count, "previous long, word long, stem long, toxic long, ordinary long")
+                        .groupBy("previous", "word").agg(F.min("stem").alias("stem"), *(F.sum(c).alias(c) for c in CLASSES)), "toxicity-pairs")
+    continued = cut_lineage(pairs.groupBy("word").agg(F.min("stem").alias("stem"), *(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)), "toxicity-words")
     words = _lowest_order(continued, discount)
+    begun = _lowest_order(continued.groupBy("stem").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)), discount)
 
     # the discount takes all of a pair that no class has twice, or that tells too little
     contexts = pairs.groupBy("previous").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES))
@@ -127,15 +141,18 @@ def telling_expressions(docs: DataFrame, training: DataFrame, discount: float =
     def ratio(toxic: Column, ordinary: Column) -> Column:
         return F.log(toxic / ordinary).alias("ratio")
 
-    none = F.lit(0).cast("long")
+    none, by_class = F.lit(0).cast("long"), ratio(F.col("p_toxic"), F.col("p_ordinary"))
+    telling_stems = begun.select("stem", _telling(by_class).alias("ratio")).where("ratio != 0")
     found = [
         kept.join(left, "previous").join(words.select("word", "p_toxic", "p_ordinary"), "word")
         .select(F.lit("pair").alias("kind"), "previous", "word", ratio(after["toxic"], after["ordinary"])),
         left.select(F.lit("backoff").alias("kind"), "previous", none.alias("word"), ratio(F.col("left_toxic"), F.col("left_ordinary"))),
-        words.select(F.lit("word").alias("kind"), none.alias("previous"), "word", ratio(F.col("p_toxic"), F.col("p_ordinary")))
-        .where(F.abs("ratio") >= LEAST_RATIO[0]),
+        words.join(telling_stems.select("stem", F.lit(True).alias("begun")), "stem", "left")
+        .select(F.lit("word").alias("kind"), none.alias("previous"), "word", _telling(by_class).alias("ratio"), "begun")
+        .where("ratio != 0 or begun").drop("begun"),
+        telling_stems.select(F.lit("stem").alias("kind"), none.alias("previous"), F.col("stem").alias("word"), "ratio"),
     ]
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    return reduce(DataFrame.unionByName, found)
 
 
 def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -161,7 +178,7 @@ class Ratios:
 def _by_kind(found: pa.Table) -> dict[str, Ratios]:
     kind = found["kind"].to_numpy()
     previous, word = (found[c].to_numpy().view(np.uint64) for c in ("previous", "word"))
-    keys = {"pair": _pair_keys(previous, word), "backoff": previous, "word": word}
+    keys = {"pair": _pair_keys(previous, word), "backoff": previous, "word": word, "stem": word}
     return {k: Ratios(x[kind == k], found["ratio"].to_numpy()[kind == k]) for k, x in keys.items()}
 
 
@@ -177,7 +194,9 @@ def _evidence(docs: DataFrame, telling: dict[str, Ratios]) -> DataFrame:
                 words = split_words(data, offsets, ALPHANUMERIC, lower=True)
                 before = _previous(words)
                 pair, known = of["pair"].of(_pair_keys(before, words.hashes))
-                ratio = np.where(known, pair, of["backoff"].of(before)[0] + of["word"].of(words.hashes)[0])
+                word, seen = of["word"].of(words.hashes)
+                word = np.where(seen, word, of["stem"].of(stems(words, STEM_CHARACTERS))[0])
+                ratio = np.where(known, pair, of["backoff"].of(before)[0] + word)
                 count[lo:hi] = words.counts
                 total[lo:hi] = np.bincount(words.text_of_word(), ratio, hi - lo)
             yield pa.RecordBatch.from_arrays(

@@ -186,5 +186,8 @@ class KeySet:
 
 
 def stems(words: Words, size: int) -> np.ndarray:
-    """Hash of the first ``size`` bytes of each word."""
-    return _range_hash(words.data + np.uint64(1), words.start, np.minimum(words.end, words.start + size), _BYTE_BASE)
+    """Hash of the first ``size`` characters of each word."""
+    # a character begins at each byte that doesn't continue one
+    begins = np.flatnonzero((words.data & 0xC0) != 0x80)
+    after = np.append(begins, np.full(size, len(words.data)))[np.searchsorted(begins, words.start) + size]
+    return mix(_range_hash(words.data + np.uint64(1), words.start, np.minimum(words.end, after), _BYTE_BASE))
