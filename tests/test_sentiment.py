@@ -1,8 +1,12 @@
 import math
 
 import pytest
+from pyspark.ml import PipelineModel
 
-from tickerlens.operators import sentiment
+from tickerlens.functions.text import clean_post_text
+from tickerlens.operators import classify, sentiment
+from tickerlens.plans.sentiment import classify_post_sentiment
+from tickerlens.sources.tables import read_table
 
 # A small lexicon made up for the tests: word valences, boosters, negators.
 LEXICON = [("good", 1.9, "valence"), ("bad", -2.5, "valence"), ("great", 3.1, "valence"),
@@ -99,3 +103,12 @@ def test_label_shares_rank_and_round(spark):
                                "polarity string")
     got = [tuple(r) for r in sentiment.label_shares(df).orderBy("rank").collect()]
     assert got == [("negative", 2, 0.4, 1), ("positive", 2, 0.4, 2), ("neutral", 1, 0.2, 3)]
+
+
+def test_classifier_agrees_with_held_out_readers(spark, small_dir, tmp_path):
+    path = f"{tmp_path}/classifier"
+    classify_post_sentiment(spark, small_dir, path)
+    held = read_table(spark, small_dir, "labelled_posts").where("held_out and label is not null")
+    posts = held.select(clean_post_text(held.content).alias("content"), held.label.alias("judged"))
+    got = classify.classify(PipelineModel.load(path), posts, ["judged"]).collect()
+    assert len(got) > 300 and sum(r.label == r.judged for r in got) >= 0.75 * len(got)

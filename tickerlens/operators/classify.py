@@ -1,11 +1,9 @@
 """A three-class post sentiment classifier trained and applied with Spark ML.
 
-Without labelled posts, the classifier learns from the lexicon scorer's
-polarity labels (distant supervision): hashed term frequencies with IDF
-weights feed a multinomial logistic regression.  Where the lexicon has no
-word, the classifier still scores a post from the terms that co-occur with
-scored words.  A fitted pipeline is saved and can be loaded instead of
-retraining.
+The classifier learns from posts whose tone a reader has judged, so it also
+knows opinions in words that the lexicon lacks: hashed term frequencies with
+IDF weights feed a multinomial logistic regression.  A fitted pipeline is
+saved and can be loaded instead of retraining.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import clean_post_text
 from .topics import TERM_PATTERN
 
 CLASSES = ["positive", "negative", "neutral"]
@@ -34,8 +33,14 @@ def dominant_label(pos: Column, neg: Column, neu: Column) -> Column:
             .when(neg >= neu, "negative").otherwise("neutral"))
 
 
+def training_posts(labelled: DataFrame) -> DataFrame:
+    """Cleaned content and label of the judged posts that are not held out."""
+    return (labelled.where(~F.col("held_out") & F.col("label").isin(*CLASSES))
+            .select(clean_post_text(F.col("content")).alias("content"), "label"))
+
+
 def fit_classifier(labelled: DataFrame, text_col: str = "content",
-                   label_col: str = "polarity", max_iter: int = 50) -> PipelineModel:
+                   label_col: str = "label", max_iter: int = 50) -> PipelineModel:
     data = labelled.withColumn("_label", label_index(F.col(label_col)))
     stages = [
         RegexTokenizer(inputCol=text_col, outputCol="_terms", pattern=TERM_PATTERN,

@@ -42,11 +42,19 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+LABELLED_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("held_out", T.BooleanType()),
+])
+
 TABLE_SCHEMAS = {
     "price_bars_raw": RAW_BARS_SCHEMA,
     "forum_submissions": FORUM_SCHEMA,
     "microblog_posts": MICROBLOG_SCHEMA,
     "fetched_pages": PAGES_SCHEMA,
+    "labelled_posts": LABELLED_SCHEMA,
 }
 
 
