@@ -53,6 +53,17 @@ def test_main_text_without_surroundings(spark):
     assert got == {i: f"Title & {i}\nFirst line\nbold text {i}" for i in range(5)} | {10: "", 11: "", 12: "plain text", 13: "Other template"}
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://h/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_main_text_where_class_names_only_contain_a_word(spark):
+    pages = ["<body class=no-sidebar><article class='post comments-open'><p>Text</p><div class='share'>Tell others</div></article></body>",
+             "<body class=sidebar><main id=comments><div class=header-image-text>Text</div><div class='cookie-notice x'>Cookies</div></main></body>"]
+    assert texts_of(spark, pages) == ["Text", "Text"]
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     rng, nan = random.Random(1), float("nan")
     base = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(10)]

@@ -27,7 +27,9 @@ from tickerlens.session import cut_lineage
 BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 CONTAINERS = ("article", "body", "div", "main", "section", "td")
-#: Elements, and words of a class, id or role, that never hold main text.
+#: Elements that hold main text whatever their classes say.
+MAIN = frozenset(("article", "body", "main"))
+#: Elements, and words that make up a class, id or role, that never hold main text.
 OUTSIDE = frozenset("aside button footer form head iframe menu nav select".split())
 OUTSIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe""".split())
@@ -74,12 +76,14 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
             elif name != "hr":
                 if name in CLOSES and open_[-1][0] in CLOSES[name]:
                     open_.pop()
-                words = sorted({w for x in NAMES.findall(m[4] or "") for w in WORD.findall("".join(x).lower())})
+                names = [WORD.findall(x) for found in NAMES.findall(m[4] or "") for x in "".join(found).lower().split()]
+                words = sorted({w for x in names for w in x})
                 _, path, main = open_[-1]
                 if len(open_) <= KNOWN_LEVELS:
                     path = f"{path}/{'.'.join([name, *words])}"
                 inside = "/article" in path or "/main" in path
-                main = main and name not in OUTSIDE and (name != "header" or inside) and OUTSIDE_WORDS.isdisjoint(words)
+                main = main and name not in OUTSIDE and (name != "header" or inside) and (
+                    name in MAIN or not any(x and OUTSIDE_WORDS.issuperset(x) for x in names))
                 open_.append((name, path, main))
     parts.append(page[at:])
     yield block()
