@@ -58,6 +58,11 @@ def texts_of(spark, pages):
     return [r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
 
 
+def test_main_text_keeps_title_and_lead_outside_the_body(spark):
+    pages = [f"<body><article><h1>Title {i}</h1><p>Lead {i}</p><div class=body><p>{f'long text {i} ' * 50}</p></div></article></body>" for i in range(5)]
+    assert texts_of(spark, pages) == [f"Title {i}\nLead {i}\n{(f'long text {i} ' * 50).strip()}" for i in range(5)]
+
+
 def test_main_text_where_class_names_only_contain_a_word(spark):
     pages = ["<body class=no-sidebar><article class='post comments-open'><p>Text</p><div class='share'>Tell others</div></article></body>",
              "<body class=sidebar><main id=comments><div class=header-image-text>Text</div><div class='cookie-notice x'>Cookies</div></main></body>"]

@@ -1,14 +1,4 @@
-"""Extract the main text of web pages with a template deduced for each host.
-
-Pages of a host share markup.  An element is known by its path of block
-elements and classes, and has an occurrence vector: how often it stands in each
-of the host's pages.  Elements with equal vectors form a class.  Classes whose
-elements stand once in their pages, and nest in the page's frame, make up the
-host's template; what lies between them are its slots.  The main slot is the
-innermost container that holds nearly all running text outside menus, adverts
-and the like.  Vectors are compared as hashes that add up over pages, so a host
-of any size is summed before it is shuffled.
-"""
+"""Extract the main text of web pages: all blocks of text outside menus, forms, adverts and the like."""
 
 from __future__ import annotations
 
@@ -20,13 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.url_rules import host_of
-from tickerlens.session import cut_lineage
 
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-CONTAINERS = ("article", "body", "div", "main", "section", "td")
 #: Elements that hold main text whatever their classes say.
 MAIN = frozenset(("article", "body", "main"))
 #: Elements, and words that make up a class, id or role, that never hold main text.
@@ -35,8 +22,6 @@ OUTSIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcru
     footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe""".split())
 #: Blocks that a new one of the same group ends, where the end tag was left out.
 CLOSES = {k: group for group in (("p", "h1", "h2", "h3", "h4", "h5", "h6"), ("li",), ("dd", "dt"), ("td", "th"), ("tr",)) for k in group}
-#: Share of a page's running text that the main slot holds at least.
-MAIN_SHARE = 0.8
 #: Levels of an element's path by which it is known.
 KNOWN_LEVELS = 24
 
@@ -46,28 +31,24 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 WORD = re.compile("[a-z]+")
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
-    """The text blocks of a page in order: (path, whether it can be main text, text, characters in links)."""
-    open_, parts, links, linked, at = [("", "", True)], [], 0, False, 0
+def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
+    """The text blocks of a page in order: (path, whether it can be main text, text)."""
+    open_, parts, at = [("", "", True)], [], 0
 
-    def block() -> tuple[str, bool, str, int]:
+    def block() -> tuple[str, bool, str]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        return open_[-1][1], open_[-1][2], text, min(links, len(text))
+        return open_[-1][1], open_[-1][2], text
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
             parts.append(page[at:m.start()])
-            links += linked * (m.start() - at)
         at = m.end()
         name = (m[3] or "").lower()
-        if name == "a":
-            linked = not m[2]
-        elif name == "br":
+        if name == "br":
             parts.append(" ")
         elif name in BLOCKS or name in OUTSIDE:
             yield block()
-            links = 0
             if m[2]:
                 for k in range(len(open_) - 1, 0, -1):
                     if open_[k][0] == name:
@@ -89,54 +70,11 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str, int]]:
     yield block()
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page its elements: how often they occur and the running text in them."""
-    for batch in batches:
-        rows = []
-        for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
-            seen: dict[str, list[int]] = {}
-            for path, main, text, links in text_blocks(page):
-                found = seen.setdefault(path, [0, 0])
-                found[0] += bool(text)
-                found[1] += (len(text) - links) * main
-            rows += [{"host": host, "page_id": page_id, "path": p, "n": n, "running": size} for p, (n, size) in seen.items()]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("page_id", pa.string()), ("path", pa.string()),
-                                                          ("n", pa.int64()), ("running", pa.int64())]))
-
-
-def host_templates(pages: DataFrame) -> DataFrame:
-    """The main slot of each host: host and slot, the path of its container.
-
-    ``pages`` has host, page_id and html.
-    """
-    found = pages.select("host", F.col("page_id").cast("string").alias("page_id"), "html").mapInArrow(
-        _elements, "host string, page_id string, path string, n long, running long")
-    vector = F.bit_xor(F.xxhash64("page_id", "n"))
-    elements = found.groupBy("host", "path").agg(vector.alias("vector"), F.max("n").alias("most"), F.sum("running").alias("running"))
-    # an element holds what the elements below it hold
-    steps = F.split("path", "/")
-    above = elements.select("host", "running", "vector", "most", "path", F.explode(F.sequence(F.lit(1), F.size(steps))).alias("depth")).select(
-        "host", "running", F.array_join(F.slice(F.split("path", "/"), F.lit(1), F.col("depth")), "/").alias("slot"),
-        F.when(F.col("depth") == F.size(F.split("path", "/")), F.struct("vector", "most")).alias("own"))
-    slots = above.groupBy("host", "slot").agg(F.sum("running").alias("running"), F.max("own").alias("own"), F.max(F.length("slot")).alias("depth"))
-    # elements that stand in the same pages, once each, are one class of the template
-    classes = slots.groupBy("host", "own.vector").agg(
-        F.max("running").alias("all"), F.collect_list(F.struct("depth", "slot", "running", "own")).alias("members"))
-    whole = slots.groupBy("host").agg(F.max("running").alias("whole"))
-    kind = F.regexp_extract("m.slot", r"([^/.]*)[^/]*$", 1)
-    return (classes.join(whole, "host").select("host", "whole", F.explode("members").alias("m"))
-            .where(kind.isin(*CONTAINERS) & (F.coalesce("m.own.most", F.lit(0)) <= 1) & (F.col("m.running") >= MAIN_SHARE * F.col("whole")))
-            .groupBy("host").agg(F.max("m").alias("m")).select("host", F.col("m.slot").alias("slot")))
-
-
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist()):
-            blocks = [(path, text) for path, main, text, _ in text_blocks(page) if main and text]
-            inside = [text for path, text in blocks if slot is None or path == slot or path.startswith(slot + "/")]
-            # a page without the host's main slot follows another template
-            texts.append("\n".join(inside or [text for _, text in blocks]))
+        for page in batch.column("html").to_pylist():
+            texts.append("\n".join(text for _, main, text in text_blocks(page) if main and text))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -145,13 +83,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html; other columns are ignored.  Blocks are
     joined by line feeds, white space within a block is one blank.  A null or
-    empty page, or one that is all menus and the like, has an empty text.  Pages
-    without a host share one template.
+    empty page, or one that is all menus and the like, has an empty text.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
-    templates = cut_lineage(host_templates(rows), "page-templates")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).mapInArrow(
         _extract, f"page_id {kinds['page_id']}, url string, text string")
 
 
