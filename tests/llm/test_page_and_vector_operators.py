@@ -63,6 +63,12 @@ def test_main_text_keeps_title_and_lead_outside_the_body(spark):
     assert texts_of(spark, pages) == [f"Title {i}\nLead {i}\n{(f'long text {i} ' * 50).strip()}" for i in range(5)]
 
 
+def test_main_text_without_texts_that_every_page_repeats(spark):
+    pages = [f"<article><p>One {i}</p><div class=werbung>Buy now</div><p>Two {i}</p><p class=legal>All rights reserved</p></article>" for i in range(5)]
+    assert texts_of(spark, pages) == [f"One {i}\nTwo {i}" for i in range(5)]
+    assert texts_of(spark, pages[:1] * 5) == ["One 0\nBuy now\nTwo 0\nAll rights reserved"] * 5  # copies tell nothing
+
+
 def test_main_text_where_class_names_only_contain_a_word(spark):
     pages = ["<body class=no-sidebar><article class='post comments-open'><p>Text</p><div class='share'>Tell others</div></article></body>",
              "<body class=sidebar><main id=comments><div class=header-image-text>Text</div><div class='cookie-notice x'>Cookies</div></main></body>"]

@@ -1,15 +1,28 @@
-"""Extract the main text of web pages: all blocks of text outside menus, forms, adverts and the like."""
+"""Extract the main text of web pages with a template deduced for each host.
+
+Pages of a host share markup.  An element is known by its path of block
+elements and classes.  Elements and texts have occurrence vectors: how often
+they stand in each of the host's pages.  Where a text has the vector of its
+element, the two belong to the host's template: a notice or advert that each
+page repeats.  What lies between, outside menus, forms and the like, is the
+main text.  A text stands only where its element does, so equal sums mean equal
+vectors, and a host of any size is summed before it is shuffled.
+"""
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.llm.url_rules import host_of
+from tickerlens.session import cut_lineage
 
 #: Elements that begin a new block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form
@@ -22,6 +35,9 @@ OUTSIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcru
     footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe""".split())
 #: Blocks that a new one of the same group ends, where the end tag was left out.
 CLOSES = {k: group for group in (("p", "h1", "h2", "h3", "h4", "h5", "h6"), ("li",), ("dd", "dt"), ("td", "th"), ("tr",)) for k in group}
+#: Distinct pages in which a text of the template stands at least, and its share of the element's occurrences.
+TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.9
 #: Levels of an element's path by which it is known.
 KNOWN_LEVELS = 24
 
@@ -70,11 +86,45 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     yield block()
 
 
+def _key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each element of a page stands in it (text is null), and each text in that element."""
+    for batch in batches:
+        columns: tuple[list, ...] = ([], [], [], [], [])
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            blocks = [(_key(path), _key(text)) for path, main, text in text_blocks(page) if main and text]
+            same = _key(repr(blocks))  # copies of a page count once
+            for (path, text), n in (Counter(blocks) + Counter((path, None) for path, _ in blocks)).items():
+                for column, value in zip(columns, (host, same, path, text, n)):
+                    column.append(value)
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "path", "text", "n"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The template texts of each host that has any: host and template, a list of path and text hashes.
+
+    ``pages`` has host and html.
+    """
+    found = pages.select("host", "html").mapInArrow(_occurrences, "host string, page long, path long, text long, n long")
+    sums = cut_lineage(found.groupBy("host", "path", "text", "page").agg(F.max("n").alias("n"))
+                       .groupBy("host", "path", "text").agg(F.sum("n").alias("n"), F.count("*").alias("pages"))
+                       .where(F.col("pages") >= TEMPLATE_PAGES), "page-elements")
+    elements = sums.where("text is null").select("host", "path", F.col("n").alias("all"))
+    return (sums.where("text is not null").join(elements, ["host", "path"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("all"))
+            .groupBy("host").agg(F.collect_list(F.struct("path", "text")).alias("template")))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page in batch.column("html").to_pylist():
-            texts.append("\n".join(text for _, main, text in text_blocks(page) if main and text))
+        for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
+            known = {(x["path"], x["text"]) for x in template or ()}
+            texts.append("\n".join(text for path, main, text in text_blocks(page)
+                                   if main and text and not (known and (_key(path), _key(text)) in known)))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -83,10 +133,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html; other columns are ignored.  Blocks are
     joined by line feeds, white space within a block is one blank.  A null or
-    empty page, or one that is all menus and the like, has an empty text.
+    empty page, or one that is all menus and the like, has an empty text.  Pages
+    without a host share one template.
     """
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.coalesce(host_of(F.col("url")), F.lit("")).alias("host"))
+    templates = cut_lineage(host_templates(rows), "page-templates")
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
-    return pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).mapInArrow(
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {kinds['page_id']}, url string, text string")
 
 
