@@ -1,4 +1,4 @@
-"""Remove passages that an earlier document already has, by relative Lempel-Ziv factors.
+"""Remove passages that an earlier document already has, by factors cut where the content says.
 
 A window is 50 words in a row.  Each window belongs to the smallest 12-word hash
 in it, its anchor; windows in a row with one anchor are a factor.  Anchors are
