@@ -28,8 +28,9 @@ from tickerlens.llm.words import text_slices
 
 MARK = "▁"
 NEVER = float("inf")
-#: Words whose pieces a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words, and pairs of neighbouring pieces, that a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 250_000
 
 
 def read_vocabulary(model_file: str) -> tuple[list[str], list[float]]:
@@ -194,12 +195,56 @@ class _Memory:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.__init__(self.encoder)
             new = sorted(words)
+        if len(self.encoder.fits) > REMEMBERED_PAIRS:
+            self.encoder.fits.clear()
         coded = [self.encoder.encode_word(w) for w in new]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(c) for c in coded], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.array([i for c in coded for i in c], np.int32)])
 
 
+def _encode(batches: Iterator[pa.RecordBatch], memory: _Memory) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and text with the piece ids of each text."""
+    for batch in batches:
+        for lo, hi, data, offsets in text_slices(batch.column("text")):
+            raw = data.tobytes()
+            texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])]
+            words = [memory.encoder.pattern.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+            memory.learn(set().union(*words))
+            which = np.fromiter((memory.known[w] for ws in words for w in ws), np.int64, sum(map(len, words)))
+            size = memory.start[which + 1] - memory.start[which]
+            ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, words)])]
+            part = batch.slice(lo, hi - lo)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text"), pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(memory.ids[_gather(memory.start[which], size)]))],
+                names=["doc_id", "text", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], pieces: list[str]) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id, text and ids with the text that the ids stand for."""
+    of = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARK, " ").encode() for p in pieces]
+    start = np.cumsum([0, *map(len, of)])
+    flat = np.frombuffer(b"".join(of), np.uint8)
+    for batch in batches:
+        texts = []
+        for at in range(0, len(batch), 256):
+            lists = batch.column("ids").slice(at, 256)
+            ids = lists.flatten().to_numpy()
+            size = start[ids + 1] - start[ids]
+            raw = flat[_gather(start[ids], size)].tobytes()
+            counts = lists.value_lengths().fill_null(0).to_numpy()
+            ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])]
+            # the first mark was put before the text
+            texts += [raw[a + (raw[a:a + 1] == b" "):b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "text", "ids")), pa.array(texts, pa.string())],
+                                         names=["doc_id", "text", "ids", "decoded"])
+
+
+def _schema(docs: DataFrame, *more: str) -> str:
+    return ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", "text string", "ids array<int>", *more])
+
+
 def encode_texts(docs: DataFrame, vocabulary: tuple[list[str], list[float]]) -> DataFrame:
     """Piece ids of whole texts: doc_id, text and ids.
 
@@ -207,26 +252,8 @@ def encode_texts(docs: DataFrame, vocabulary: tuple[list[str], list[float]]) ->
     text has no ids.
     """
     shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _Memory.of(key, shared.value)
-        for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column("text")):
-                raw = data.tobytes()
-                texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])]
-                words = [memory.encoder.pattern.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-                memory.learn(set().union(*words))
-                which = np.fromiter((memory.known[w] for ws in words for w in ws), np.int64, sum(map(len, words)))
-                size = memory.start[which + 1] - memory.start[which]
-                ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, words)])]
-                part = batch.slice(lo, hi - lo)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text"), pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(memory.ids[_gather(memory.start[which], size)]))],
-                    names=["doc_id", "text", "ids"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, text string, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encode(batches, _Memory.of(key, shared.value)), _schema(docs))
 
 
 def decode_ids(coded: DataFrame, vocabulary: tuple[list[str], list[float]]) -> DataFrame:
@@ -237,27 +264,19 @@ def decode_ids(coded: DataFrame, vocabulary: tuple[list[str], list[float]]) -> D
     mark U+2581 itself gets a blank in its place.
     """
     shared = coded.sparkSession.sparkContext.broadcast(vocabulary[0])
+    return coded.select("doc_id", "text", "ids").mapInArrow(
+        lambda batches: _decode(batches, shared.value), _schema(coded, "decoded string"))
+
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARK, " ").encode() for p in shared.value]
-        start = np.cumsum([0, *map(len, of)])
-        flat = np.frombuffer(b"".join(of), np.uint8)
-        for batch in batches:
-            texts = []
-            for at in range(0, len(batch), 256):
-                lists = batch.column("ids").slice(at, 256)
-                ids = lists.flatten().to_numpy()
-                size = start[ids + 1] - start[ids]
-                raw = flat[_gather(start[ids], size)].tobytes()
-                counts = lists.value_lengths().fill_null(0).to_numpy()
-                ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])]
-                # the first mark was put before the text
-                texts += [raw[a + (raw[a:a + 1] == b" "):b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "text", "ids")), pa.array(texts, pa.string())],
-                                             names=["doc_id", "text", "ids", "decoded"])
-
-    id_type = coded.schema["doc_id"].dataType.simpleString()
-    return coded.select("doc_id", "text", "ids").mapInArrow(decode, f"doc_id {id_type}, text string, ids array<int>, decoded string")
+def encode_and_decode(docs: DataFrame, vocabulary: tuple[list[str], list[float]]) -> DataFrame:
+    """Piece ids of whole texts and what they decode to: doc_id, text, ids and decoded.
+
+    The same as decoding what ``encode_texts`` returns, but with one Python
+    worker a task instead of two.
+    """
+    shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decode(_encode(batches, _Memory.of(key, shared.value)), shared.value[0]), _schema(docs, "decoded string"))
 
 
 def default_vocabulary() -> tuple[list[str], list[float]]:
@@ -270,7 +289,6 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``lossless`` tells whether the decoded text equals the document's.
     """
-    vocabulary = default_vocabulary()
-    coded = decode_ids(encode_texts(spark.read.parquet(f"{base_dir}/documents.parquet"), vocabulary), vocabulary)
+    coded = encode_and_decode(spark.read.parquet(f"{base_dir}/documents.parquet"), default_vocabulary())
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
