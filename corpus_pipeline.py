@@ -67,8 +67,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    vocabulary = pieces.default_vocabulary()
-    coded = pieces.decode_ids(pieces.encode_texts(docs, vocabulary), vocabulary)
+    coded = pieces.encode_and_decode(docs, pieces.default_vocabulary())
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
