@@ -1,4 +1,4 @@
-"""Topics: term weights, labels, the topic table, and a distributed topic model.
+"""Topics: term weights, labels and the topic table.
 
 Topic description uses class-based TF-IDF: for term t and topic c,
 ``weight = tf(t, c) / words(c) * ln(1 + A / f(t))`` where ``A`` is the mean
@@ -6,11 +6,6 @@ number of term occurrences per topic and ``f(t)`` the term's occurrences
 over all topics.  It is computed with aggregations and joins on small
 per-topic tables; the top terms per topic come from a ranked window that
 Spark cuts to the top rows on each side of the shuffle.
-
-The topic model itself is a Spark ML pipeline: hashed term frequencies with
-IDF weights and unit length as the post vector, PCA to a few dimensions,
-k-means, then small clusters and far-from-centre posts marked as outliers
-(-1), similar topics merged down to a cap, ids renumbered by falling size.
 """
 
 from __future__ import annotations
