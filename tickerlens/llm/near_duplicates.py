@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.components import connected_components
+from tickerlens.operators.graph import connected_components
 from tickerlens.llm.words import NOT_BLANK, Words, mix, split_words, text_slices
 from tickerlens.session import cut_lineage
 

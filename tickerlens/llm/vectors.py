@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.components import connected_components
+from tickerlens.operators.graph import connected_components
 from tickerlens.session import cut_lineage
 
 #: At the threshold of 0.98, two vectors lie 0.2 apart and share one of 20 buckets with
