@@ -28,21 +28,22 @@ def by_ticker(order: str = "date") -> Window:
     return Window.partitionBy("ticker").orderBy(order)
 
 
-def join_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
+def join_sentiment(bars: DataFrame, daily: DataFrame, key: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Bars left-joined to daily sentiment, carried forward, incomplete rows dropped.
 
     A bar without a same-day value takes the most recent earlier bar's value
     (after filling) without limit; days without a bar contribute nothing.
     Rows with any null (the first bar, bars before the first sentiment) are
     dropped.  ``daily`` is already one row per (ticker, date), so the join
-    cannot be skewed by a popular ticker.
+    cannot be skewed by a popular ticker.  ``key`` names what tells the series
+    apart; it begins with the ticker.
     """
-    joined = bars.join(daily.select("ticker", "date", "sentiment"), ["ticker", "date"], "left")
+    joined = bars.join(daily.select(*key, "date", "sentiment"), [*key, "date"], "left")
     filled = joined.withColumn(
         "sentiment",
         F.last("sentiment", ignorenulls=True).over(
-            by_ticker().rowsBetween(Window.unboundedPreceding, 0)))
-    return filled.select(*MODEL_COLUMNS).na.drop("any")
+            Window.partitionBy(*key).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)))
+    return filled.select(*key, *[c for c in MODEL_COLUMNS if c not in key]).na.drop("any")
 
 
 def year_bounds(year: int) -> tuple[str, str]:

@@ -16,22 +16,22 @@ CORPUS_COLUMNS = ["source", "post_id", "ticker", "date", "content"]
 MIN_WORDS = 3
 
 
-def forum_posts(matched: DataFrame) -> DataFrame:
-    """Forum side per submission: cleaned title and body, mentioned tickers."""
+def forum_posts(matched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Forum side per submission: cleaned title and body, mentioned tickers, and columns to ``keep``."""
     return matched.select(
         F.lit("reddit").alias("source"),
         F.col("submission_id").alias("post_id"), "tickers", "date",
-        clean_post_text(merge_title(F.col("title"), F.col("text"))).alias("content"))
+        clean_post_text(merge_title(F.col("title"), F.col("text"))).alias("content"), *keep)
 
 
-def microblog_posts(collected: DataFrame) -> DataFrame:
-    """Microblog side: cleaned content, the searched ticker and day."""
+def microblog_posts(collected: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Microblog side: cleaned content, the searched ticker and day, and columns to ``keep``."""
     return collected.select(
         F.lit("twitter").alias("source"),
         F.col("post_id").cast("string").alias("post_id"),
         F.array("ticker").alias("tickers"),
         F.col("day").alias("date"),
-        clean_post_text(F.col("content")).alias("content"))
+        clean_post_text(F.col("content")).alias("content"), *keep)
 
 
 def min_words(posts: DataFrame, n: int = MIN_WORDS, col: str = "content") -> DataFrame:

@@ -83,9 +83,11 @@ def valid_bars(raw: DataFrame) -> DataFrame:
         F.col("_volume").alias("volume"), F.col("scraped_at"))
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
+def latest_bars(bars: DataFrame, key: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
     """One bar per (ticker, date): the newest scrape wins.
 
+    With ``scraped_at`` in the key, one bar per scrape and date.
+
     Ties on the scrape time take the greatest (close, adj_close, open, high,
     low, volume).  A max over a struct is a hash aggregate with map-side
     partial aggregation, so repeated scrapes of a hot ticker are combined
@@ -93,7 +95,7 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     """
     best = F.max(F.struct("scraped_at", "close", "adj_close", "open", "high", "low",
                           "volume", "company_name")).alias("b")
-    return (bars.groupBy("ticker", "date").agg(best)
+    return (bars.groupBy(*key).agg(best)
             .select("ticker", "date", "b.company_name", "b.open", "b.high", "b.low",
                     "b.close", "b.adj_close", "b.volume", "b.scraped_at"))
 
@@ -120,7 +122,7 @@ def ema_from_history(history: Column, span: int) -> Column:
                        lambda acc, x: acc * (1.0 - alpha) + x * alpha)
 
 
-def add_indicators(bars: DataFrame, key: str = "ticker", order: str = "date",
+def add_indicators(bars: DataFrame, key: str | list[str] = "ticker", order: str = "date",
                    value: str = "close") -> DataFrame:
     """Technical indicators per series in trading-row order.
 
