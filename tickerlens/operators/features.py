@@ -65,6 +65,23 @@ def split_by_period(table: DataFrame, train_year: int = 2023, test_year: int = 2
             .select("ticker", "date", "part", *cols))
 
 
+def split_at_origins(table: DataFrame, until: list[str], least: int, horizon: int) -> DataFrame:
+    """The rows around several forecast origins of each ticker, labelled by ``part``.
+
+    An origin is the ticker's last row on or before one of the days ``until``,
+    if it is at least its ``least``-th row and ``horizon`` rows follow.  All
+    rows up to it are for training, the next ``horizon`` for testing.  Days
+    that lead to the same row are one origin.
+    """
+    rows = table.withColumn("row", F.row_number().over(by_ticker()))
+    ends = F.array(*[F.max(F.when(F.col("date") <= F.lit(day).cast("date"), F.struct("row", F.col("date").alias("origin")))) for day in until])
+    origins = (rows.groupBy("ticker").agg(F.array_distinct(ends).alias("ends"), F.max("row").alias("rows"))
+               .select("ticker", "rows", F.inline("ends")).where(F.col("row").between(least, F.col("rows") - horizon))
+               .select("ticker", "origin", F.col("row").alias("last")))
+    part = F.when(F.col("row") <= F.col("last"), "train").otherwise("test")
+    return rows.join(origins, "ticker").where(F.col("row") <= F.col("last") + horizon).withColumn("part", part).drop("row", "last")
+
+
 def fit_minmax(split: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Per (ticker, feature): min and max over training rows only."""
     train = split.where(F.col("part") == "train")
