@@ -112,3 +112,18 @@ def test_odd_tables_run(spark, odd_dir):
     out = plan.prepare_prices(spark, odd_dir)
     assert out.groupBy("ticker", "date").count().where(F.col("count") > 1).count() == 0
     assert out.where(F.col("close").isNull() | F.col("volume").isNull()).count() == 0
+
+
+def test_emas_equal_the_full_recursion_over_several_blocks(spark):
+    rng = np.random.default_rng(1)
+    values = {"LONG": 100 * np.exp(np.cumsum(0.02 * rng.normal(size=2500))), "ONE": np.array([7.0])}
+    rows = [(t, i, float(x)) for t, xs in values.items() for i, x in enumerate(xs)]
+    spans = {"a": 2, "b": 12, "c": 26}
+    got = prices.with_emas(spark.createDataFrame(rows, "ticker string, date int, close double").repartition(4), ["ticker"], "date", "close", spans)
+    found = {(r.ticker, r.date): r for r in got.collect()}
+    for ticker, xs in values.items():
+        for name, span in spans.items():
+            last = xs[0]
+            for i, x in enumerate(xs):
+                last = last + 2 / (span + 1) * (x - last)
+                assert found[ticker, i][name] == pytest.approx(last, rel=1e-12)

@@ -9,8 +9,6 @@ partition stays small however many tickers or scrapes there are.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,9 @@ PROCESSED_COLUMNS = BAR_COLUMNS + INDICATOR_COLUMNS
 # Indicator settings of the forecaster's feature set.
 SHORT_MA, LONG_MA, BAND_WIDTH = 7, 20, 2.0
 EMA_SPAN, MACD_FAST, MACD_SLOW = 20, 12, 26
-# Relative weight below which an old price no longer changes an EMA value.
-EMA_TOLERANCE = 1e-15
+# Rows of a block in the recursive averages.  A price a block back weighs less than
+# 1e-20, far below what a double can tell, and powers over a block stay in range.
+EMA_BLOCK = 600
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
@@ -100,26 +99,25 @@ def latest_bars(bars: DataFrame, key: tuple[str, ...] = ("ticker", "date")) -> D
                     "b.close", "b.adj_close", "b.volume", "b.scraped_at"))
 
 
-def ema_depth(span: int, tolerance: float = EMA_TOLERANCE) -> int:
-    """Rows after which a value's weight in an EMA falls below ``tolerance``."""
-    alpha = 2.0 / (span + 1)
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - alpha))) + 1
-
-
-def ema_from_history(history: Column, span: int) -> Column:
-    """EMA (adjust=False) folded over an ascending array of recent values.
+def with_emas(rows: DataFrame, key: list[str], order: str, value: str, spans: dict[str, int]) -> DataFrame:
+    """Add recursive averages (the first value, then (1 - a) of the last average plus a of the value).
 
-    The array ends at the current row.  The fold starts from the array's first
-    element, so the value is exact while the array reaches the series start,
-    and afterwards differs by less than the tolerance used to size the array.
+    ``spans`` maps column names to spans; a is 2 / (span + 1).  The recursion is
+    linear, so within a block of rows it is a running sum of values times powers
+    of 1 - a, and the average at the end of the block before adds its share.
     """
-    depth = ema_depth(span)
-    alpha = 2.0 / (span + 1)
-    n = F.size(history)
-    start = F.greatest(n - depth + 1, F.lit(1))
-    window = F.slice(history, start, F.least(n, F.lit(depth)))
-    return F.aggregate(F.slice(window, 2, depth), F.element_at(window, 1),
-                       lambda acc, x: acc * (1.0 - alpha) + x * alpha)
+    series, block = Window.partitionBy(*key).orderBy(order), Window.partitionBy(*key, "_block").orderBy(order)
+    row = F.row_number().over(series) - 1
+    out = rows.withColumn("_row", row).withColumns({"_block": F.floor(F.col("_row") / EMA_BLOCK), "_at": F.col("_row") % EMA_BLOCK})
+    share = {name: 2.0 / (span + 1) for name, span in spans.items()}
+    power = lambda name, n: F.pow(F.lit(1.0 - share[name]), n)
+    sums = {f"_{name}": F.sum(F.when(F.col("_row") == 0, F.col(value)).otherwise(share[name] * F.col(value)) * power(name, -F.col("_at"))).over(block)
+            * power(name, F.col("_at")) for name in spans}
+    out = out.withColumns(sums)
+    before = out.withColumns({f"_{name}_before": F.when(F.col("_at") == 0, F.lag(f"_{name}").over(series)) for name in spans})
+    start = {f"_{name}_start": F.coalesce(F.first(f"_{name}_before").over(block), F.lit(0.0)) for name in spans}
+    final = {name: F.col(f"_{name}") + power(name, F.col("_at") + 1) * F.col(f"_{name}_start") for name in spans}
+    return before.withColumns(start).withColumns(final).select(*rows.columns, *spans)
 
 
 def add_indicators(bars: DataFrame, key: str | list[str] = "ticker", order: str = "date",
@@ -130,34 +128,20 @@ def add_indicators(bars: DataFrame, key: str | list[str] = "ticker", order: str
     sample deviation of the last 20 rows, the bands ma20 +- 2 sd20, ema the
     span-20 recursive average seeded with the first value, macd the span-12
     minus span-26 average, log_momentum the log of the ratio to the previous
-    value.  All frames share one partitioning and ordering, so the plan has a
-    single exchange and sort.
+    value.  All frames share one partitioning, so the plan has a single exchange.
     """
-    w = Window.partitionBy(key).orderBy(order)
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(*keys).orderBy(order)
     x = F.col(value)
-    depth = max(ema_depth(s) for s in (EMA_SPAN, MACD_FAST, MACD_SLOW))
-    history = F.collect_list(x).over(w.rowsBetween(-(depth - 1), 0))
-    ma20 = F.avg(x).over(w.rowsBetween(-(LONG_MA - 1), 0))
-    sd20 = F.stddev_samp(x).over(w.rowsBetween(-(LONG_MA - 1), 0))
-    staged = bars.select(
-        "*",
-        F.avg(x).over(w.rowsBetween(-(SHORT_MA - 1), 0)).alias("ma7"),
-        ma20.alias("ma20"),
-        sd20.alias("sd20"),
-        F.lag(x).over(w).alias("_prev"),
-        history.alias("_hist"),
-    )
-    h = F.col("_hist")
-    return staged.select(
-        *bars.columns,
-        "ma7", "ma20",
-        (ema_from_history(h, MACD_FAST) - ema_from_history(h, MACD_SLOW)).alias("macd"),
-        "sd20",
+    trailing = lambda n: w.rowsBetween(-(n - 1), 0)
+    staged = bars.select("*", F.avg(x).over(trailing(SHORT_MA)).alias("ma7"), F.avg(x).over(trailing(LONG_MA)).alias("ma20"),
+                         F.stddev_samp(x).over(trailing(LONG_MA)).alias("sd20"), F.lag(x).over(w).alias("_prev"))
+    smooth = with_emas(staged, keys, order, value, {"ema": EMA_SPAN, "_fast": MACD_FAST, "_slow": MACD_SLOW})
+    return smooth.select(
+        *bars.columns, "ma7", "ma20", (F.col("_fast") - F.col("_slow")).alias("macd"), "sd20",
         (F.col("ma20") + BAND_WIDTH * F.col("sd20")).alias("upper_band"),
         (F.col("ma20") - BAND_WIDTH * F.col("sd20")).alias("lower_band"),
-        ema_from_history(h, EMA_SPAN).alias("ema"),
-        F.ln(F.try_divide(x, F.col("_prev"))).alias("log_momentum"),
-    )
+        "ema", F.ln(F.try_divide(x, F.col("_prev"))).alias("log_momentum"))
 
 
 def prepare_prices(raw: DataFrame) -> DataFrame:
