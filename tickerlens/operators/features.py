@@ -46,6 +46,26 @@ def join_sentiment(bars: DataFrame, daily: DataFrame, key: tuple[str, ...] = ("t
     return filled.select(*key, *[c for c in MODEL_COLUMNS if c not in key]).na.drop("any")
 
 
+def lead_lag_correlations(bars: DataFrame, daily: DataFrame, reach: int = 5) -> DataFrame:
+    """Correlation of daily sentiment with the return some bars later, per ticker and lag.
+
+    A positive lag pairs a day's sentiment with a later bar's ``log_momentum``,
+    a negative one with an earlier bar's.  Days without posts are not filled.
+    The correlation is null for fewer than three pairs, or if one side has a
+    single value (to 9 decimals).
+    """
+    w, lags = by_ticker(), range(-reach, reach + 1)
+    known = bars.join(daily.select("ticker", "date", "sentiment"), ["ticker", "date"], "left")
+    moved = known.select("ticker", "sentiment", F.array(*[F.struct(F.lit(k).alias("lag"), F.lead("log_momentum", k).over(w).alias("move")) for k in lags]).alias("moves"))
+    pairs = moved.select("ticker", F.inline("moves"), "sentiment")
+    both = F.col("sentiment").isNotNull() & F.col("move").isNotNull()
+    x, y = F.when(both, F.col("sentiment")), F.when(both, F.col("move"))
+    varies = lambda c: F.max(F.round(c, 9)) > F.min(F.round(c, 9))
+    telling = (F.count(x) >= 3) & varies(x) & varies(y)
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return pairs.groupBy("ticker", "lag").agg(F.count(x).alias("pairs"), F.when(telling, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"))
+
+
 def year_bounds(year: int) -> tuple[str, str]:
     return dt.date(year, 1, 1).isoformat(), dt.date(year, 12, 31).isoformat()
 

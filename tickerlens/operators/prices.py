@@ -99,6 +99,25 @@ def latest_bars(bars: DataFrame, key: tuple[str, ...] = ("ticker", "date")) -> D
                     "b.close", "b.adj_close", "b.volume", "b.scraped_at"))
 
 
+def history_findings(bars: DataFrame) -> DataFrame:
+    """What silently distorts indicators: ticker, date, issue, first_close and last_close.
+
+    ``missing`` is a trading day (one on which any ticker has a bar) between a
+    ticker's first and last bars on which it has none.  ``restated`` is a day
+    whose close differs between its earliest and its latest scrape.
+    """
+    scrapes = latest_bars(bars, ("ticker", "date", "scraped_at"))
+    days = scrapes.groupBy("ticker", "date").agg(F.min_by("close", "scraped_at").alias("first_close"), F.max_by("close", "scraped_at").alias("last_close"))
+    restated = days.where("first_close <> last_close").select("ticker", "date", F.lit("restated").alias("issue"), "first_close", "last_close")
+    # one date per trading day of the calendar, whatever the number of tickers
+    calendar = bars.select("date").distinct().agg(F.collect_list("date").alias("calendar"))
+    own = days.groupBy("ticker").agg(F.collect_list("date").alias("own"), F.min("date").alias("first"), F.max("date").alias("last"))
+    gaps = own.join(F.broadcast(calendar)).select("ticker", F.explode(F.array_except(
+        F.filter("calendar", lambda day: day.between(F.col("first"), F.col("last"))), "own")).alias("date"))
+    nothing = F.lit(None).cast("double")
+    return restated.unionByName(gaps.select("ticker", "date", F.lit("missing").alias("issue"), nothing.alias("first_close"), nothing.alias("last_close")))
+
+
 def with_emas(rows: DataFrame, key: list[str], order: str, value: str, spans: dict[str, int]) -> DataFrame:
     """Add recursive averages (the first value, then (1 - a) of the last average plus a of the value).
 

@@ -193,6 +193,20 @@ def daily_sentiment(scored: DataFrame, day_col: str = "date") -> DataFrame:
         F.avg("compound").alias("sentiment"), F.count("*").alias("posts"))
 
 
+def scorer_report(judged: DataFrame, scorers: list[str], label_col: str = "label") -> DataFrame:
+    """Precision, recall and F1 of each scorer's answers, per label; null where nothing can be divided.
+
+    ``scorers`` names the columns with the answers.
+    """
+    answers = judged.select(label_col, F.explode(F.array(*[F.struct(F.lit(s).alias("scorer"), F.col(s).alias("answer")) for s in scorers])).alias("a"))
+    sides = answers.select("a.scorer", F.explode(F.array(
+        F.struct(F.col(label_col).alias("label"), F.lit(1).alias("judged"), F.lit(0).alias("given"), (F.col("a.answer") == F.col(label_col)).cast("int").alias("hit")),
+        F.struct(F.col("a.answer").alias("label"), F.lit(0).alias("judged"), F.lit(1).alias("given"), F.lit(0).alias("hit")))).alias("s")).select("scorer", "s.*")
+    sums = sides.groupBy("scorer", "label").agg(*[F.sum(c).alias(c) for c in ("judged", "given", "hit")])
+    return sums.select("scorer", "label", F.try_divide("hit", "given").alias("precision"), F.try_divide("hit", "judged").alias("recall"),
+                       F.try_divide(2 * F.col("hit"), F.col("judged") + F.col("given")).alias("f1"))
+
+
 def label_shares(scored: DataFrame, label_col: str = "polarity") -> DataFrame:
     """Count and share of each label, rank 1 for the largest (ties by label)."""
     counts = scored.groupBy(label_col).agg(F.count("*").alias("posts"))

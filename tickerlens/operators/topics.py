@@ -51,6 +51,28 @@ def term_weights(docs: DataFrame, topic_col: str = "topic", text_col: str = "tex
     return ranked.select("topic", "rank", "term", "weight")
 
 
+def topic_trends(docs: DataFrame, top_n: int = 5) -> DataFrame:
+    """Each topic's posts, share and leading terms by month, from date, topic and text.
+
+    A term's weight is its share of the topic's terms in that month times
+    ln(1 + A / f), with f and A as above, over all months.
+    """
+    dated = docs.withColumn("month", F.trunc("date", "month").cast("date"))
+    posts = dated.groupBy("month", "topic").agg(F.count("*").alias("posts"))
+    posts = posts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("month")))
+    tf = dated.select("month", "topic", F.explode(terms(F.col("text"))).alias("term")).groupBy("month", "topic", "term").agg(F.count("*").alias("tf"))
+    freq = tf.groupBy("term").agg(F.sum("tf").alias("f"))
+    cells = tf.groupBy("month", "topic").agg(F.sum("tf").alias("n"))
+    average = cells.groupBy("topic").agg(F.sum("n").alias("n")).agg(F.avg("n").alias("average"))
+    weight = F.col("tf") / F.col("n") * F.log(1 + F.col("average") / F.col("f"))
+    scored = tf.join(freq, "term").join(cells, ["month", "topic"]).join(F.broadcast(average)).select("month", "topic", "term", weight.alias("weight"))
+    rank = F.row_number().over(Window.partitionBy("month", "topic").orderBy(F.desc("weight"), "term"))
+    best = (scored.withColumn("rank", rank).where(F.col("rank") <= top_n).groupBy("month", "topic")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("best")))
+    leading = F.coalesce(F.transform("best", lambda t: t["term"]), F.array().cast("array<string>"))
+    return posts.join(best, ["month", "topic"], "left").select("month", "topic", "posts", "share", leading.alias("top_terms"))
+
+
 def stopword_tokens(content: Column, stopwords: list[str] | None = None) -> Column:
     """Lower-case tokens of a text without the general stopwords, order and repeats kept."""
     from ..functions.text import ENGLISH_STOPWORDS, MARKET_STOPWORDS, tokens

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import features, prices
+from ..session import cut_lineage
 from ..sources.tables import RAW_BAR_TEXT_COLUMNS, read_table
 from .common import processed_bars
 
@@ -20,6 +21,11 @@ def price_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.price_rejects(read_table(spark, base_dir, "price_bars_raw"))
 
 
+def price_history_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trading days that a ticker's history lacks, and closes that a later scrape restated."""
+    return prices.history_findings(cut_lineage(prices.valid_bars(read_table(spark, base_dir, "price_bars_raw")), "valid-bars"))
+
+
 def forecast_calendar(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
     """The n calendar days after each ticker's last clean bar."""
     return features.forecast_calendar(processed_bars(spark, base_dir), n)
