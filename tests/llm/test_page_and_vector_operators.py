@@ -75,6 +75,34 @@ def test_main_text_where_class_names_only_contain_a_word(spark):
     assert texts_of(spark, pages) == ["Text", "Text"]
 
 
+def test_main_text_without_surroundings_of_any_name(spark):
+    names = """comment-list user-comments sidebar-left site-footer ad-slot cookie-bar main-nav related-articles""".split()
+    page = "<body>{}<article><h1>Title</h1><p>Text</p>{}</article></body>"
+    blocks = [f"<div class='{name}'><p>around</p></div>" for name in names]
+    kept = "<div class='image-header text'>Picture</div>"
+    assert texts_of(spark, [page.format(b, "") for b in blocks] + [page.format("", b) for b in blocks]) == ["Title\nText"] * 16
+    assert texts_of(spark, [page.format(kept, "")]) == ["Picture\nTitle\nText"]
+
+
+def test_main_text_keeps_headings_that_each_article_has(spark):
+    """The same words as a plain heading in each article stay; a box that says the same on each page goes."""
+    page = ("<body><div class=promise><h2>Our promise</h2><p>Fresh food</p></div><{0}><h1>Dish {1}</h1><h2>Ingredients</h2><ul><li>Salt<li>Leaf {1}</ul>"
+            "<section><h2>Steps</h2><div><p>Cook {1}</p></div></section></{2}></body>")
+    for tag in ("article", "div class=content"):
+        pages = [page.format(tag, i, tag.split()[0]) for i in range(6)]
+        assert texts_of(spark, pages) == [f"Dish {i}\nIngredients\nSalt\nLeaf {i}\nSteps\nCook {i}" for i in range(6)]
+
+
+def test_main_text_of_deeply_nested_articles(spark):
+    for depth in (30, 3000):
+        pages = [f"<body>{'<div>' * depth}<article><header><h1>Title {i}</h1></header><p>Text {i}</p></article>{'</div>' * depth}</body>" for i in range(4)]
+        assert texts_of(spark, pages) == [f"Title {i}\nText {i}" for i in range(4)]
+
+
+def test_main_texts_of_no_pages(spark):
+    assert main_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     rng, nan = random.Random(1), float("nan")
     base = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(10)]

@@ -3,10 +3,14 @@
 Pages of a host share markup.  An element is known by its path of block
 elements and classes.  Elements and texts have occurrence vectors: how often
 they stand in each of the host's pages.  Where a text has the vector of its
-element, the two belong to the host's template: a notice or advert that each
-page repeats.  What lies between, outside menus, forms and the like, is the
-main text.  A text stands only where its element does, so equal sums mean equal
-vectors, and a host of any size is summed before it is shuffled.
+element, the two recur together, as do a notice or advert on every page.  Such
+classes nest: a container in which all texts recur is template as a whole.  In
+one that also has text of its own, a recurring text goes only if its element is
+set apart by a class; a plain heading that each recipe has belongs to the recipe.
+
+What lies between, outside menus, forms and the like, is the main text.  A text
+stands only where its element does, so equal sums mean equal vectors, and a
+host of any size is summed before it is shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,17 +34,17 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
     h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that hold main text whatever their classes say.
 MAIN = frozenset(("article", "body", "main"))
-#: Elements, and words that make up a class, id or role, that never hold main text.
+#: Elements that never hold main text, and words of a class, id or role that say so, alone or with words for a place or a box.
 OUTSIDE = frozenset("aside button footer form head iframe menu nav select".split())
 OUTSIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     footer header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe""".split())
+PLACE_WORDS = frozenset("""area articles bar block bottom box container content inner item items left links list main outer page posts primary right
+    secondary section site slot thread top unit user widget wrap wrapper""".split())
 #: Blocks that a new one of the same group ends, where the end tag was left out.
 CLOSES = {k: group for group in (("p", "h1", "h2", "h3", "h4", "h5", "h6"), ("li",), ("dd", "dt"), ("td", "th"), ("tr",)) for k in group}
 #: Distinct pages in which a text of the template stands at least, and its share of the element's occurrences.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.9
-#: Levels of an element's path by which it is known.
-KNOWN_LEVELS = 24
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.X | re.S | re.I)
@@ -47,14 +52,46 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 WORD = re.compile("[a-z]+")
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """The text blocks of a page in order: (path, whether it can be main text, text)."""
-    open_, parts, at = [("", "", True)], [], 0
+class Block(NamedTuple):
+    """A text with its element: the path, whether a class sets it apart, and its number on the page."""
 
-    def block() -> tuple[str, bool, str]:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        return open_[-1][1], open_[-1][2], text
+    path: int
+    text: str
+    classed: bool
+    element: int
+
+
+class Element(NamedTuple):
+    """An open element: whether it can hold main text, and whether it lies in the article."""
+
+    name: str
+    path: int
+    main: bool
+    inside: bool
+    classed: bool
+    number: int
+
+
+def _key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _surrounding(words: list[str]) -> bool:
+    """Whether a class, id or role names something around the main text."""
+    return not OUTSIDE_WORDS.isdisjoint(words) and all(w in OUTSIDE_WORDS or w in PLACE_WORDS for w in words)
+
+
+def text_blocks(page: str) -> tuple[list[Block], list[int]]:
+    """The blocks of a page that can be main text, in order, and the parent of each element."""
+    open_, parents, parts, blocks, at = [Element("body", 0, True, False, False, 0)], [0], [], [], 0
+
+    def end_block() -> None:
+        if parts:
+            last = open_[-1]
+            text = " ".join(html.unescape("".join(parts)).split()) if last.main else ""
+            if text:
+                blocks.append(Block(last.path, text, last.classed, last.number))
+            parts.clear()
 
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -64,30 +101,25 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         if name == "br":
             parts.append(" ")
         elif name in BLOCKS or name in OUTSIDE:
-            yield block()
+            end_block()
             if m[2]:
                 for k in range(len(open_) - 1, 0, -1):
-                    if open_[k][0] == name:
+                    if open_[k].name == name:
                         del open_[k:]
                         break
             elif name != "hr":
-                if name in CLOSES and open_[-1][0] in CLOSES[name]:
+                if name in CLOSES and open_[-1].name in CLOSES[name]:
                     open_.pop()
                 names = [WORD.findall(x) for found in NAMES.findall(m[4] or "") for x in "".join(found).lower().split()]
-                words = sorted({w for x in names for w in x})
-                _, path, main = open_[-1]
-                if len(open_) <= KNOWN_LEVELS:
-                    path = f"{path}/{'.'.join([name, *words])}"
-                inside = "/article" in path or "/main" in path
-                main = main and name not in OUTSIDE and (name != "header" or inside) and (
-                    name in MAIN or not any(x and OUTSIDE_WORDS.issuperset(x) for x in names))
-                open_.append((name, path, main))
+                around = open_[-1]
+                path = _key(f"{around.path}/{name}.{'.'.join(sorted({w for x in names for w in x}))}")
+                main = around.main and name not in OUTSIDE and (name != "header" or around.inside) and (
+                    name in MAIN or not any(map(_surrounding, names)))
+                open_.append(Element(name, path, main, around.inside or name in ("article", "main"), bool(names), len(parents)))
+                parents.append(around.number)
     parts.append(page[at:])
-    yield block()
-
-
-def _key(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    end_block()
+    return blocks, parents
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +127,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns: tuple[list, ...] = ([], [], [], [], [])
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks = [(_key(path), _key(text)) for path, main, text in text_blocks(page) if main and text]
+            blocks = [(b.path, _key(b.text)) for b in text_blocks(page)[0]]
             same = _key(repr(blocks))  # copies of a page count once
             for (path, text), n in (Counter(blocks) + Counter((path, None) for path, _ in blocks)).items():
                 for column, value in zip(columns, (host, same, path, text, n)):
@@ -118,13 +150,24 @@ def host_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list(F.struct("path", "text")).alias("template")))
 
 
+def main_blocks(page: str, recurring: set[tuple[int, int]]) -> list[str]:
+    """The texts of a page that are not template, given what recurs on its host."""
+    blocks, parents = text_blocks(page)
+    if not recurring:
+        return [b.text for b in blocks]
+    recurs = [(b.path, _key(b.text)) in recurring for b in blocks]
+    # containers with text of their own; the page itself is one only by what stands right in it
+    own = {parents[b.element] for b, r in zip(blocks, recurs) if not r}
+    for element in [*own]:
+        while (element := parents[element]) and parents[element] and element not in own:
+            own.add(element)
+    return [b.text for b, r in zip(blocks, recurs) if not r or (not b.classed and parents[b.element] in own)]
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            known = {(x["path"], x["text"]) for x in template or ()}
-            texts.append("\n".join(text for path, main, text in text_blocks(page)
-                                   if main and text and not (known and (_key(path), _key(text)) in known)))
+        texts = ["\n".join(main_blocks(page, {(x["path"], x["text"]) for x in template or ()}))
+                 for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
