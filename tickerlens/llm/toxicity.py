@@ -37,9 +37,9 @@ CLASSES = ("toxic", "ordinary")
 STEM_CHARACTERS = 5
 #: Labelled rows that the models are fitted on, at most; chosen by a hash of the id.
 TRAINING_ROWS = 50_000
-#: Standard deviations by which class counts are discounted.
+#: Standard deviations by which class counts are discounted, and the smallest log-likelihood
+#: ratio that counts, for a word or stem and for a pair; see ``cross_validate``.
 DISCOUNT = 2.0
-#: Smallest log-likelihood ratio that counts, for a word or stem and for a pair.
 LEAST_RATIO = (1.0, 2.0)
 THRESHOLD = 0.7
 
@@ -105,12 +105,8 @@ def _lowest_order(counts: DataFrame, discount: float) -> DataFrame:
     return counts.select("*", *((x / (sums[c] or 1)).alias(f"p_{c}") for c, x in held.items()))
 
 
-def _telling(ratio: Column) -> Column:
-    """The ratio of a word or stem, or 0 where it is too small to count."""
-    return F.when(F.abs(ratio) >= LEAST_RATIO[0], ratio).otherwise(0.0)
-
-
-def telling_expressions(docs: DataFrame, training: DataFrame, discount: float = DISCOUNT) -> DataFrame:
+def telling_expressions(docs: DataFrame, training: DataFrame, discount: float = DISCOUNT,
+                        least_ratio: tuple[float, float] = LEAST_RATIO) -> DataFrame:
     """Log-likelihood ratios that tell the classes apart: kind, previous, word and ratio.
 
     A row of kind ``pair`` is for ``word`` after ``previous``, one of kind
@@ -131,7 +127,7 @@ def telling_expressions(docs: DataFrame, training: DataFrame, discount: float =
     share = {c: F.col(f"all_{c}") / (F.col("all_toxic") + F.col("all_ordinary")) for c in CLASSES}
     moved = {c: _moved(c, share[c], discount) for c in CLASSES}
     toxic, ordinary = (F.log((expected + over + 1) / (expected + 1)) for expected, over in moved.values())
-    kept = (pairs.where(F.greatest(*CLASSES) > 1).join(contexts, "previous").where(F.abs(toxic - ordinary) >= LEAST_RATIO[1])
+    kept = (pairs.where(F.greatest(*CLASSES) > 1).join(contexts, "previous").where(F.abs(toxic - ordinary) >= least_ratio[1])
             .select("previous", "word", *(F.col(f"all_{c}") for c in CLASSES), *(F.greatest(moved[c][1], F.lit(0.0)).alias(f"kept_{c}") for c in CLASSES))
             .where("kept_toxic > 0 or kept_ordinary > 0"))
     kept = cut_lineage(kept, "toxicity-kept")
@@ -142,13 +138,15 @@ def telling_expressions(docs: DataFrame, training: DataFrame, discount: float =
         return F.log(toxic / ordinary).alias("ratio")
 
     none, by_class = F.lit(0).cast("long"), ratio(F.col("p_toxic"), F.col("p_ordinary"))
-    telling_stems = begun.select("stem", _telling(by_class).alias("ratio")).where("ratio != 0")
+    # the ratio of a word or stem, or 0 where it is too small to count
+    large = F.when(F.abs(by_class) >= least_ratio[0], by_class).otherwise(0.0)
+    telling_stems = begun.select("stem", large.alias("ratio")).where("ratio != 0")
     found = [
         kept.join(left, "previous").join(words.select("word", "p_toxic", "p_ordinary"), "word")
         .select(F.lit("pair").alias("kind"), "previous", "word", ratio(after["toxic"], after["ordinary"])),
         left.select(F.lit("backoff").alias("kind"), "previous", none.alias("word"), ratio(F.col("left_toxic"), F.col("left_ordinary"))),
         words.join(telling_stems.select("stem", F.lit(True).alias("begun")), "stem", "left")
-        .select(F.lit("word").alias("kind"), none.alias("previous"), "word", _telling(by_class).alias("ratio"), "begun")
+        .select(F.lit("word").alias("kind"), none.alias("previous"), "word", large.alias("ratio"), "begun")
         .where("ratio != 0 or begun").drop("begun"),
         telling_stems.select(F.lit("stem").alias("kind"), none.alias("previous"), F.col("stem").alias("word"), "ratio"),
     ]
@@ -223,7 +221,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), max(float(beta[1] / scale), 0.0)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, discount: float = DISCOUNT,
+                    least_ratio: tuple[float, float] = LEAST_RATIO) -> DataFrame:
     """Score every document for toxicity.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1, others
@@ -234,7 +233,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     labels all documents score alike.
     """
     training = cut_lineage(training_labels(labels, training_rows), "toxicity-training")
-    telling = _by_kind(telling_expressions(docs, training).toArrow())
+    telling = _by_kind(telling_expressions(docs, training, discount, least_ratio).toArrow())
     scored = cut_lineage(_evidence(docs, telling), "toxicity-evidence")
     fit = scored.join(F.broadcast(training), "doc_id").select("evidence", "toxic").limit(2 * training_rows).toArrow()
     base, slope = _logistic(np.sqrt(np.maximum(fit["evidence"].to_numpy(), 0)), fit["toxic"].to_numpy())
@@ -242,6 +241,29 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_words", score.alias("score"))
 
 
+def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[float, tuple[float, float]]], folds: int = 2) -> list[tuple[float, float, float]]:
+    """Precision, recall and log loss of each (discount, least ratios), judged within the training labels.
+
+    Labels of the held-out third are never read.  Each fold's documents are
+    scored by a model of the other folds' labels, and counts at ``THRESHOLD``
+    are summed over the folds.
+    """
+    known = cut_lineage(training_labels(labels).withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds))), "toxicity-folds")
+    labelled = cut_lineage(docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi"), "toxicity-labelled")
+    out = []
+    for discount, least_ratio in settings:
+        sums = np.zeros(5)
+        for fold in range(folds):
+            judged = toxicity_scores(labelled, known.where(F.col("fold") != fold), discount=discount, least_ratio=least_ratio).join(
+                known.where(F.col("fold") == fold), "doc_id")
+            toxic, found = F.col("toxic") == 1, F.col("score") >= THRESHOLD
+            loss = -F.log(F.greatest(F.when(toxic, F.col("score")).otherwise(1 - F.col("score")), F.lit(1e-6)))
+            sums += np.array(judged.agg(F.count_if(toxic & found), F.count_if(found), F.count_if(toxic), F.sum(loss), F.count("*")).first(), float)
+        hit, given, toxic_rows, loss, rows = sums
+        out.append((hit / max(given, 1), hit / max(toxic_rows, 1), loss / max(rows, 1)))
+    return out
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score and verdict for every document of the corpus."""
     found = toxicity_scores(spark.read.parquet(f"{base_dir}/documents.parquet"), spark.read.parquet(f"{base_dir}/labels.parquet"))
