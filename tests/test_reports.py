@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from tickerlens.functions.text import clean_post_text
 from tickerlens.operators import features, prices, sentiment
 from tickerlens.plans import prices as price_plans
 from tickerlens.plans import sentiment as sentiment_plans
@@ -48,3 +49,46 @@ def test_classifier_beats_the_lexicon_on_held_out_posts(spark, small_dir, tmp_pa
     right = lambda column: np.mean([r[column] == r.label for r in rows])
     assert len({r.item_id for r in rows}) == len(rows) and right("classifier_label") >= 0.75 > right("lexicon_label")
     assert spark.read.parquet(f"{tmp_path}/report").count() == 6
+
+
+def test_learned_words_make_the_lexicon_agree_with_readers(spark, small_dir, tmp_path):
+    words = sentiment_plans.learn_sentiment_words(spark, small_dir, str(tmp_path)).collect()
+    assert len({r.token for r in words}) == len(words) > 0 and all(0 < abs(r.valence) <= 4 and "$" not in r.token for r in words)
+    held = spark.read.parquet(f"{small_dir}/labelled_posts.parquet").where("held_out and label in ('positive', 'negative', 'neutral')")
+    held = held.select("label", clean_post_text(held["content"]).alias("content"))
+    scored = sentiment.score_posts(held, spark.read.parquet(f"{tmp_path}/lexicon"))
+    assert scored.selectExpr("avg(int(label = polarity))").first()[0] >= 0.8
+
+
+def test_learned_words_on_made_up_posts(spark):
+    rows = [("surging Orders $UP", "positive")] * 12 + [("orders halted bad", "negative")] * 12 + [("orders as usual once", "neutral")] * 12 + [("lucky", "positive")] * 2 + [("", "neutral")]
+    judged, lexicon = spark.createDataFrame(rows, "content string, label string"), spark.createDataFrame([("bad",)], "token string")
+    got = {tuple(r) for r in sentiment.learned_words(judged, lexicon).collect()}
+    assert got == {("surging", 4.0, 12), ("halted", -4.0, 12)}
+    assert sentiment.learned_words(judged.limit(0), lexicon).isEmpty()
+
+
+def spliced(spark, rows):
+    """Rows are (ticker, day, close, adj_close, scrape); the result is keyed by ticker and day."""
+    bars = [(t, dt.date(2024, 1, d), "Acme", c, c, c, c, a, 10, dt.datetime(2024, 2, s)) for t, d, c, a, s in rows]
+    schema = "ticker string, date date, company_name string, open double, high double, low double, close double, adj_close double, volume long, scraped_at timestamp"
+    return {(r.ticker, r.date.day): (r.close, r.adj_close, r.scraped_at.day) for r in prices.spliced_history(spark.createDataFrame(bars, schema)).collect()}
+
+
+def test_scrapes_are_joined_on_the_newest_basis(spark):
+    newest = [("A", d, 10.0 + d, 9.0 + d, 9) for d in (5, 6, 7)]
+    # before a split two for one: closes are doubled; day 6 was an intraday snapshot
+    middle = [("A", 3, 26.0, 24.0, 5), ("A", 4, 28.0, 26.0, 5), ("A", 5, 30.0, 28.0, 5), ("A", 5, 29.0, 28.0, 5), ("A", 6, 33.0, 0.0, 5)]
+    oldest = [("A", 2, 240.0, 110.0, 2), ("A", 3, 260.0, 0.0, 2)]
+    got = spliced(spark, newest + middle + oldest + [("B", 9, 1.0, 1.0, 9), ("B", 2, 1.0, 1.0, 2)])
+    factor = (15 / 30 + 16 / 33) / 2
+    assert got["A", 6] == (16, 15, 9) and got["A", 4] == (pytest.approx(28 * factor), pytest.approx(13), 5)
+    assert got["A", 2] == (pytest.approx(24 * factor), None, 2) and got["B", 2] == (None, None, 2) and len(got) == 8
+    scaled = spliced(spark, newest + [(t, d, c * 7, a, s) for t, d, c, a, s in middle] + oldest)
+    assert {k: pytest.approx(v[0]) for k, v in scaled.items()} == {k: v[0] for k, v in got.items() if k[0] == "A"}
+
+
+def test_spliced_dates_are_those_of_the_processed_bars(spark, odd_dir):
+    days = lambda df: {(r.ticker, r.date) for r in df.select("ticker", "date").collect()}
+    rows = price_plans.splice_price_scrapes(spark, odd_dir)
+    assert days(rows) == days(price_plans.prepare_prices(spark, odd_dir)) and len(days(rows)) == rows.count()

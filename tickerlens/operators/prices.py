@@ -9,11 +9,18 @@ partition stays small however many tickers or scrapes there are.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_number, parse_price_date, parse_volume
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
 CHECK_ORDER = ["date", "open", "high", "low", "close", "adj_close", "volume",
                "ticker", "company_name"]
@@ -118,6 +125,40 @@ def history_findings(bars: DataFrame) -> DataFrame:
     return restated.unionByName(gaps.select("ticker", "date", F.lit("missing").alias("issue"), nothing.alias("first_close"), nothing.alias("last_close")))
 
 
+def _spliced(scrapes: pd.DataFrame) -> pd.DataFrame:
+    """One ticker's scrapes as one history, each brought to the level of the newer ones."""
+    joined = None
+    for scraped_at, own in sorted(scrapes.groupby("scraped_at"), key=lambda s: s[0], reverse=True):
+        own = own.set_index("date")
+        if joined is None:
+            joined = own
+            continue
+        shared, older = own.index.intersection(joined.index), own.index.difference(joined.index)
+        added = own.loc[older].copy()
+        for column in ("close", "adj_close"):
+            newer, ours = joined.loc[shared, column], own.loc[shared, column]
+            ratios = (newer / ours)[(newer > 0) & (ours > 0)]
+            added[column] *= ratios.median() if len(ratios) else np.nan
+        joined = pd.concat([joined, added])
+    return joined.reset_index()[["ticker", "date", "close", "adj_close", "scraped_at"]]
+
+
+def spliced_history(bars: DataFrame) -> DataFrame:
+    """Closes of overlapping scrapes as one history per ticker, on the newest scrape's basis.
+
+    A split or dividend between two scrapes shifts all prices of the older one,
+    which would look like a jump where the newer one begins.  From newest to
+    oldest, each scrape adds the dates that are still missing, times the median
+    ratio of the history so far to its own values on the dates they share.
+    Without a shared date with values above 0 the added values are null.
+
+    ``bars`` are valid rows; a ticker's rows, trading days times scrapes, go to
+    one task.
+    """
+    scrapes = latest_bars(bars, ("ticker", "date", "scraped_at")).select("ticker", "date", "close", "adj_close", "scraped_at")
+    return scrapes.groupBy("ticker").applyInPandas(_spliced, scrapes.schema)
+
+
 def with_emas(rows: DataFrame, key: list[str], order: str, value: str, spans: dict[str, int]) -> DataFrame:
     """Add recursive averages (the first value, then (1 - a) of the last average plus a of the value).
 

@@ -39,6 +39,10 @@ POLARITY_THRESHOLD = 0.05
 SCORE_COLUMNS = ["compound", "positive", "negative", "neutral", "polarity"]
 # Largest lexicon inlined into the scoring expression.
 MAX_INLINE_LEXICON = 50_000
+# Valences of learned words lie between this and its negative.
+STRONGEST = 4.0
+# Standard errors by which a word's share of posts of one tone must exceed the bar (99% confidence).
+SURE = 2.58
 
 
 def polarity_label(compound: Column) -> Column:
@@ -183,6 +187,26 @@ def score_by_join(posts: DataFrame, lexicon: DataFrame, text_col: str = "content
                                         for c in SCORE_COLUMNS])
 
 
+def learned_words(judged: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Words that the lexicon lacks and that tell a post's tone: token, valence, posts.
+
+    ``judged`` has cleaned content and a label.  A word is good (or bad) if more
+    than half of the posts with it are, and more than of all posts; the lower
+    end of the Wilson interval has to say so, which rare words can't reach by
+    chance.  Its valence is the share of good posts less that of bad ones, on
+    the lexicon's scale.  Cashtags are no words.
+    """
+    tone = lambda label: F.count_if(F.col("label") == label)
+    every = judged.agg(tone("positive"), tone("negative"), F.count("*")).first()
+    bar = max(0.5, *(n / every[2] for n in every[:2])) if every[2] else 0.5
+    seen = judged.select("label", F.explode(F.array_distinct(tokens(F.lower("content")))).alias("token")).where(~F.col("token").contains("$"))
+    counts = seen.groupBy("token").agg(tone("positive").alias("good"), tone("negative").alias("bad"), F.count("*").alias("posts"))
+    n, share, z2 = F.col("posts"), F.greatest("good", "bad") / F.col("posts"), SURE * SURE
+    lowest = (share + z2 / (2 * n) - SURE * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
+    return (counts.where(lowest > bar).join(lexicon.select(F.lower("token").alias("token")), "token", "left_anti")
+            .select("token", (STRONGEST * (F.col("good") - F.col("bad")) / n).alias("valence"), "posts"))
+
+
 def daily_sentiment(scored: DataFrame, day_col: str = "date") -> DataFrame:
     """Unweighted mean compound and post count per (ticker, day).
 

@@ -26,6 +26,11 @@ def price_history_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.history_findings(cut_lineage(prices.valid_bars(read_table(spark, base_dir, "price_bars_raw")), "valid-bars"))
 
 
+def splice_price_scrapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's scrapes as one history without false jumps from splits and dividends between them."""
+    return prices.spliced_history(prices.valid_bars(read_table(spark, base_dir, "price_bars_raw")))
+
+
 def forecast_calendar(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
     """The n calendar days after each ticker's last clean bar."""
     return features.forecast_calendar(processed_bars(spark, base_dir), n)
