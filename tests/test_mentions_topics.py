@@ -75,6 +75,9 @@ def test_fanned_term_weights_equal_row_level(spark, small_dir):
     assert fast.keys() == slow.keys()
     for k, v in fast.items():
         assert abs(v - slow[k]) < 1e-12
+    counted = topics.topic_row_counts(corpus, key)
+    per_topic = lambda df, n: {(r.post_id, r.topic): r.n for r in df.groupBy("post_id", "topic").agg(n.alias("n")).collect()}
+    assert per_topic(counted, F.sum("rows")) == per_topic(rows, F.count("*")) and counted.count() < rows.count()
 
 
 def test_term_weight_formula_and_labels(spark):

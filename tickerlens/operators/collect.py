@@ -149,21 +149,16 @@ def cap_total(posts: DataFrame, n: int | None) -> DataFrame:
 def posts_per_day(posts: DataFrame, start: str, end: str) -> DataFrame:
     """Posts per ticker and calendar day over a range, with zero days filled.
 
-    Counts are aggregated first; each ticker's day range is then generated
-    next to its own counts (no cross join with a calendar table) and the
-    counts are looked up by a per-ticker map, bounded by the range length.
+    Counts are aggregated first and joined to the days, which are generated
+    once per ticker.
     """
     counts = (posts.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
               .groupBy("ticker", "day").agg(F.count("*").alias("posts")))
-    per_ticker = counts.groupBy("ticker").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "posts"))).alias("_m"))
     tickers = posts.select("ticker").distinct()
     days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    full = tickers.join(per_ticker, "ticker", "left").select(
-        "ticker", "_m", F.explode(days).alias("day"))
-    return full.select("ticker", "day",
-                       F.coalesce(F.try_element_at(F.col("_m"), F.col("day")),
-                                  F.lit(0)).cast("bigint").alias("posts"))
+    full = tickers.select("ticker", F.explode(days).alias("day"))
+    return full.join(counts, ["ticker", "day"], "left").select(
+        "ticker", "day", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"))
 
 
 def posts_per_community(mentions: DataFrame, communities: DataFrame) -> DataFrame:

@@ -64,12 +64,16 @@ def explode_posts(corpus: DataFrame) -> DataFrame:
                          "date", "content", *rest)
 
 
-def corpus_summary(posts: DataFrame) -> DataFrame:
-    """Total posts, posts per source, first and last date: one row."""
-    return posts.agg(
-        F.count("*").alias("total"),
-        F.count_if(F.col("source") == "reddit").alias("reddit"),
-        F.count_if(F.col("source") == "twitter").alias("twitter"),
+def corpus_summary(corpus: DataFrame) -> DataFrame:
+    """Total posts, posts per source, first and last date: one row.
+
+    ``corpus`` has one row per post, which counts once for each of its tickers.
+    """
+    rows = F.size("tickers")
+    return corpus.agg(
+        F.coalesce(F.sum(rows), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(F.col("source") == "reddit", rows)), F.lit(0)).alias("reddit"),
+        F.coalesce(F.sum(F.when(F.col("source") == "twitter", rows)), F.lit(0)).alias("twitter"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
 

@@ -231,9 +231,12 @@ def scorer_report(judged: DataFrame, scorers: list[str], label_col: str = "label
                        F.try_divide(2 * F.col("hit"), F.col("judged") + F.col("given")).alias("f1"))
 
 
-def label_shares(scored: DataFrame, label_col: str = "polarity") -> DataFrame:
-    """Count and share of each label, rank 1 for the largest (ties by label)."""
-    counts = scored.groupBy(label_col).agg(F.count("*").alias("posts"))
+def label_shares(scored: DataFrame, label_col: str = "polarity", rows: str = "1") -> DataFrame:
+    """Count and share of each label, rank 1 for the largest (ties by label).
+
+    ``rows`` is an expression for the number of posts that a row stands for.
+    """
+    counts = scored.groupBy(label_col).agg(F.sum(F.expr(rows)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy())
     w = Window.orderBy(F.col("posts").desc(), F.col(label_col).asc())
     return counts.select(label_col, "posts",
@@ -241,7 +244,11 @@ def label_shares(scored: DataFrame, label_col: str = "polarity") -> DataFrame:
                          F.row_number().over(w).alias("rank"))
 
 
-def mean_by(scored: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Means of score columns per key, rounded half-even to 3 decimals, with counts."""
+def mean_by(scored: DataFrame, key: str, cols: list[str], rows: str = "1") -> DataFrame:
+    """Means of score columns per key, rounded half-even to 3 decimals, with counts.
+
+    ``rows`` is an expression for the number of posts that a row stands for.
+    """
+    n = F.expr(rows)
     return scored.groupBy(key).agg(
-        *[F.bround(F.avg(c), 3).alias(c) for c in cols], F.count("*").alias("posts"))
+        *[F.bround(F.sum(F.col(c) * n) / F.sum(n), 3).alias(c) for c in cols], F.sum(n).alias("posts"))

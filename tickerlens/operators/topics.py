@@ -105,6 +105,23 @@ def post_topic_rows(corpus: DataFrame, key: list[str], with_text: bool = True) -
     return rows.drop("_toks")
 
 
+def topic_row_counts(corpus: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of :func:`post_topic_rows`, those that don't differ within a post counted as one.
+
+    Only a ticker that is among a post's tokens changes the topic text, so it
+    gets a row of its own; all others share one without a ticker.  ``rows`` is
+    the number of tickers that a row stands for.
+    """
+    base = corpus.withColumn("_toks", stopword_tokens(F.col("content")))
+    lowered = F.split(F.lower(F.array_join("tickers", " ")), " ")
+    base = base.withColumn("_named", F.array_intersect(lowered, "_toks")).withColumn("_n", F.size("_toks"))
+    unnamed = F.struct(F.lit(None).cast("string").alias("ticker"), F.lit(0).alias("removed"), (F.size("tickers") - F.size("_named")).alias("rows"))
+    named = F.transform("_named", lambda t: F.struct(t.alias("ticker"), (F.col("_n") - F.size(F.array_remove("_toks", t))).alias("removed"), F.lit(1).alias("rows")))
+    rest = [c for c in corpus.columns if c not in ("tickers", "content", *key)]
+    rows = base.select(*key, *rest, "_n", F.concat(F.array(unnamed), named).alias("_rows")).select(*key, *rest, "_n", F.inline("_rows")).where("rows > 0")
+    return rows.withColumn("topic", (F.pmod(F.col("_n") - F.col("removed"), F.lit(5)) - 1).cast("int")).drop("_n")
+
+
 def fanned_term_weights(corpus: DataFrame, rows: DataFrame, key: list[str],
                         top_n: int | None = 10) -> DataFrame:
     """Class-based term weights of fanned-out rows, counted once per post.
@@ -112,12 +129,14 @@ def fanned_term_weights(corpus: DataFrame, rows: DataFrame, key: list[str],
     A row's terms are its post's terms minus those of the removed own-ticker
     tokens, so tf(t, c) = sum over posts of (rows of the post in topic c) x
     (count of t in the post), minus the removed occurrences.  Terms are
-    exploded per post, not per (post, ticker) row.
+    exploded per post, not per (post, ticker) row.  ``rows`` come from
+    :func:`post_topic_rows` or :func:`topic_row_counts`.
     """
     toks = corpus.select(*key, stopword_tokens(F.col("content")).alias("_toks"))
     post_terms = (toks.select(*key, F.explode(terms(F.array_join("_toks", " "))).alias("term"))
                   .groupBy(*key, "term").agg(F.count("*").alias("cnt")))
-    per_topic = rows.groupBy(*key, "topic").agg(F.count("*").alias("n_rows"))
+    per_topic = rows.groupBy(*key, "topic").agg(
+        (F.sum("rows") if "rows" in rows.columns else F.count("*")).alias("n_rows"))
     added = (post_terms.join(per_topic, key)
              .groupBy("topic", "term").agg(F.sum(F.col("cnt") * F.col("n_rows")).alias("tf_add")))
     dropped = (rows.where(F.col("removed") > 0)

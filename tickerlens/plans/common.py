@@ -47,9 +47,12 @@ def clean_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.explode_posts(post_corpus(spark, base_dir)).select(*posts.CORPUS_COLUMNS)
 
 
+def scored_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean corpus with lexicon scores, one row per post with its tickers."""
+    return sentiment.score_posts(post_corpus(spark, base_dir), read_table(spark, base_dir, "lexicon"))
+
+
 def scored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean posts with lexicon scores; each post is scored before it fans out."""
-    scored = sentiment.score_posts(post_corpus(spark, base_dir),
-                                   read_table(spark, base_dir, "lexicon"))
-    return posts.explode_posts(scored).select("source", "post_id", "ticker", "date",
+    return posts.explode_posts(scored_corpus(spark, base_dir)).select("source", "post_id", "ticker", "date",
                                               *sentiment.SCORE_COLUMNS)
