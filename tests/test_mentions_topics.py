@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tickerlens.operators import collect, mentions, topics
+from tickerlens.plans import topics as topic_plans
 from tickerlens.plans.common import post_corpus
 
 # A made-up watchlist: short tickers and a brand shared by two tickers.
@@ -98,3 +99,14 @@ def test_term_weight_formula_and_labels(spark):
     labels = {r["topic"]: r["top_words"] for r in topics.top_words(topics.term_weights(docs)).collect()}
     assert labels[-1] == "No topic"
     assert labels[0].split(", ")[0] == "gains"
+
+
+def test_each_text_is_matched_once(spark, small_dir):
+    plan = post_corpus(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_topic_key_does_not_grow_with_the_tickers(spark):
+    posts = spark.createDataFrame([("reddit", "a", ["X", "Y"]), ("reddit", "a", ["Z"])], "source string, post_id string, tickers array<string>")
+    keyed = topic_plans._keyed(posts)
+    assert dict(keyed.dtypes)["_group"] == "bigint" and keyed.select("_group").distinct().count() == 2
