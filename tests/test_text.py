@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tickerlens.functions import text
 from tickerlens.functions.text import (cashtags, clean_post_text, iso_day, topic_text,
                                        word_count)
 
@@ -57,3 +58,10 @@ def test_iso_day_ignores_zone(spark, text, day):
     row = spark.createDataFrame([(text,)], "t string").select(
         iso_day(F.col("t")).cast("string").alias("d")).first()
     assert row["d"] == day
+
+
+def test_has_words_agrees_with_the_word_count(spark):
+    texts = ["", " ", "one", " one two ", "a b c", "a\u2003b\nc d", "\u00a0a  b\t", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "content string")
+    for n in range(5):
+        assert docs.where(text.has_words(F.col("content"), n) != (text.word_count(F.col("content")) >= n)).isEmpty()
