@@ -110,3 +110,15 @@ def test_topic_key_does_not_grow_with_the_tickers(spark):
     posts = spark.createDataFrame([("reddit", "a", ["X", "Y"]), ("reddit", "a", ["Z"])], "source string, post_id string, tickers array<string>")
     keyed = topic_plans._keyed(posts)
     assert dict(keyed.dtypes)["_group"] == "bigint" and keyed.select("_group").distinct().count() == 2
+
+
+def test_terms_are_counted_where_the_posts_are(spark, small_dir):
+    corpus = post_corpus(spark, small_dir).withColumn("_group", F.array_join("tickers", " "))
+    key = ["source", "post_id", "_group"]
+    rows = topics.topic_row_counts(corpus, key, with_text=True)
+    weights = lambda df: {(r.topic, r.term): r.weight for r in df.collect()}
+    counted = weights(topics.fanned_term_weights(corpus, rows, key, top_n=None))
+    joined = weights(topics.fanned_term_weights(corpus, rows.drop("text"), key, top_n=None))
+    single = weights(topics.term_weights(topics.post_topic_rows(corpus, key), top_n=None))
+    assert counted == joined and counted.keys() == single.keys()
+    assert max(abs(w - single[k]) for k, w in counted.items()) < 1e-12
