@@ -122,3 +122,10 @@ def test_terms_are_counted_where_the_posts_are(spark, small_dir):
     single = weights(topics.term_weights(topics.post_topic_rows(corpus, key), top_n=None))
     assert counted == joined and counted.keys() == single.keys()
     assert max(abs(w - single[k]) for k, w in counted.items()) < 1e-12
+
+
+def test_forum_posts_are_dealt_over_many_tasks(spark):
+    t0 = dt.datetime(2023, 1, 3)
+    posts = spark.createDataFrame([(f"s{i}", "title", "text", t0) for i in range(50)], "submission_id string, title string, selftext string, fetched_at timestamp")
+    kept = collect.latest_fetch(posts)
+    assert kept.count() == 50 and kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
