@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import text
 from tickerlens.functions.text import (cashtags, clean_post_text, iso_day, topic_text,
                                        word_count)
+from tickerlens.operators import posts
 
 # Hand-derived cleaning cases: [input, expected].
 CLEAN_CASES = [
@@ -65,3 +66,11 @@ def test_has_words_agrees_with_the_word_count(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "content string")
     for n in range(5):
         assert docs.where(text.has_words(F.col("content"), n) != (text.word_count(F.col("content")) >= n)).isEmpty()
+
+
+def test_short_posts_are_dropped_without_cleaning_twice(spark):
+    collected = spark.createDataFrame([(1, "A", "2024-01-02", "one  two, three"), (2, "A", "2024-01-02", "one two http://x.example"), (3, "A", "2024-01-02", None)],
+                                      "post_id long, ticker string, day string, content string")
+    kept = posts.min_words(posts.microblog_posts(collected))
+    assert [r.content for r in kept.collect()] == ["one two three"]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count(text.ENTITY_PATTERN) == 1
