@@ -112,3 +112,10 @@ def test_classifier_agrees_with_held_out_readers(spark, small_dir, tmp_path):
     posts = held.select(clean_post_text(held.content).alias("content"), held.label.alias("judged"))
     got = classify.classify(PipelineModel.load(path), posts, ["judged"]).collect()
     assert len(got) > 300 and sum(r.label == r.judged for r in got) >= 0.75 * len(got)
+
+
+def test_token_scores_are_summed_once(spark):
+    lexicon = spark.createDataFrame([("good", 2.0, "valence"), ("bad", -2.5, "valence")], "token string, valence double, kind string")
+    scored = sentiment.score_posts(spark.createDataFrame([("a good day",)], "content string"), lexicon)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count(" aggregate(") + scored._jdf.queryExecution().optimizedPlan().toString().count("(aggregate(") <= 3
+    assert [(r.compound, r.positive, r.neutral) for r in scored.collect()] == [(0.4588, 0.6, 0.4)]
